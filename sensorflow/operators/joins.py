@@ -1,0 +1,32 @@
+"""Joins against small key lists, broadcast only behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Key lists up to this many rows are broadcast to every task. A list of days or
+# devices above it is joined with a shuffle instead (AQE still splits skew).
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def is_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether ``df`` has at most ``limit`` rows, counting no further than needed."""
+    return df.limit(limit + 1).count() <= limit
+
+
+def filter_by_small_keys(df: DataFrame, keys: DataFrame, on: list[str], how: str) -> DataFrame:
+    """Semi- or anti-join ``df`` with a key list (``left_semi`` or ``left_anti``).
+
+    The keys are broadcast when their row count is proven under the limit, so
+    the large side is filtered where it lies, without a shuffle; otherwise both
+    sides are shuffled on the keys.
+    """
+    right = F.broadcast(keys) if is_small(keys) else keys
+    return df.join(right, on=on, how=how)
+
+
+def join_small(df: DataFrame, other: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """Join with a side that is usually small, broadcasting it only when it is."""
+    right = F.broadcast(other) if is_small(other) else other
+    return df.join(right, on=on, how=how)
