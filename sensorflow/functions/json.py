@@ -32,34 +32,35 @@ def present(v: Column) -> Column:
     return v.isNotNull()
 
 
-def json_type(v: Column) -> Column:
+def json_type(v: Column, t: Column | None = None) -> Column:
     """The JSON type name: OBJECT<...>, ARRAY<...>, STRING, BIGINT, DECIMAL(p,s),
-    DOUBLE, BOOLEAN or VOID (JSON null); NULL when the value is missing."""
-    return F.schema_of_variant(v)
+    DOUBLE, BOOLEAN or VOID (JSON null); NULL when the value is missing.
+    ``t`` is the type when a column already holds it."""
+    return t if t is not None else F.schema_of_variant(v)
 
 
-def is_object(v: Column) -> Column:
-    return F.coalesce(json_type(v).startswith("OBJECT"), F.lit(False))
+def is_object(v: Column, t: Column | None = None) -> Column:
+    return F.coalesce(json_type(v, t).startswith("OBJECT"), F.lit(False))
 
 
-def is_array(v: Column) -> Column:
-    return F.coalesce(json_type(v).startswith("ARRAY"), F.lit(False))
+def is_array(v: Column, t: Column | None = None) -> Column:
+    return F.coalesce(json_type(v, t).startswith("ARRAY"), F.lit(False))
 
 
-def is_json_null(v: Column) -> Column:
-    return F.coalesce(json_type(v) == "VOID", F.lit(False))
+def is_json_null(v: Column, t: Column | None = None) -> Column:
+    return F.coalesce(json_type(v, t) == "VOID", F.lit(False))
 
 
-def is_string(v: Column) -> Column:
-    return F.coalesce(json_type(v) == "STRING", F.lit(False))
+def is_string(v: Column, t: Column | None = None) -> Column:
+    return F.coalesce(json_type(v, t) == "STRING", F.lit(False))
 
 
-def is_boolean(v: Column) -> Column:
-    return F.coalesce(json_type(v) == "BOOLEAN", F.lit(False))
+def is_boolean(v: Column, t: Column | None = None) -> Column:
+    return F.coalesce(json_type(v, t) == "BOOLEAN", F.lit(False))
 
 
-def is_number(v: Column) -> Column:
-    return F.coalesce(json_type(v).rlike(NUMERIC_TYPE_PATTERN), F.lit(False))
+def is_number(v: Column, t: Column | None = None) -> Column:
+    return F.coalesce(json_type(v, t).rlike(NUMERIC_TYPE_PATTERN), F.lit(False))
 
 
 def as_double(v: Column) -> Column:
@@ -70,38 +71,40 @@ def as_long(v: Column) -> Column:
     return F.try_variant_get(v, "$", "bigint")
 
 
-def as_text(v: Column) -> Column:
+def as_text(v: Column, t: Column | None = None) -> Column:
     """A JSON string as its text; any other value as JSON text."""
-    return F.when(is_string(v), F.try_variant_get(v, "$", "string")).otherwise(F.to_json(v))
+    return F.when(is_string(v, t), F.try_variant_get(v, "$", "string")).otherwise(F.to_json(v))
 
 
-def is_whole_number(v: Column) -> Column:
+def is_whole_number(v: Column, t: Column | None = None) -> Column:
     """A JSON number without a fractional part (55 and 55.0, not 65.5)."""
-    integral = F.coalesce(json_type(v).rlike(INTEGER_TYPE_PATTERN), F.lit(False))
+    integral = F.coalesce(json_type(v, t).rlike(INTEGER_TYPE_PATTERN), F.lit(False))
     whole = as_long(v).isNotNull() & (as_double(v) == as_long(v).cast("double"))
-    return integral | (is_number(v) & F.coalesce(whole, F.lit(False)))
+    return integral | (is_number(v, t) & F.coalesce(whole, F.lit(False)))
 
 
-def is_falsy(v: Column) -> Column:
+def is_falsy(v: Column, t: Column | None = None) -> Column:
     """Missing, JSON null, false, a zero number, "", [] or {}."""
+    t = json_type(v, t)
     text = F.to_json(v)
     return (
         v.isNull()
-        | is_json_null(v)
-        | (is_boolean(v) & (text == "false"))
-        | (is_number(v) & F.coalesce(as_double(v) == 0.0, F.lit(False)))
-        | (is_string(v) & (F.try_variant_get(v, "$", "string") == ""))
-        | (is_array(v) & (text == "[]"))
-        | (is_object(v) & (text == "{}"))
+        | (t == "VOID")
+        | ((t == "BOOLEAN") & (text == "false"))
+        | (t.rlike(NUMERIC_TYPE_PATTERN) & (as_double(v) == 0.0))
+        | ((t == "STRING") & (F.try_variant_get(v, "$", "string") == ""))
+        | (t.startswith("ARRAY") & (text == "[]"))
+        | (t.startswith("OBJECT") & (text == "{}"))
     )
 
 
-def text_or_default(v: Column, default: str) -> Column:
+def text_or_default(v: Column, default: str, t: Column | None = None) -> Column:
     """The value as text, or ``default`` when it is missing or falsy."""
-    return F.when(is_falsy(v), F.lit(default)).otherwise(as_text(v))
+    return F.when(F.coalesce(is_falsy(v, t), F.lit(True)), F.lit(default)).otherwise(as_text(v, t))
 
 
 def array_contains_text(v: Column, item: str) -> Column:
     """Whether a JSON array holds the string ``item``."""
     items = F.try_variant_get(v, "$", "array<variant>")
-    return F.coalesce(F.exists(items, lambda x: as_text(x) == F.lit(item)) & F.exists(items, is_string), F.lit(False))
+    match = F.exists(items, lambda x: is_string(x) & (F.try_variant_get(x, "$", "string") == F.lit(item)))
+    return F.coalesce(match, F.lit(False))

@@ -40,44 +40,55 @@ def timeframe(ts: Column | str, frame: str) -> Column:
     raise ValueError(f"unknown timeframe {frame!r}")
 
 
-# Measures of the three explores, by field name.
+# Measures of the three explores, by field name: (aggregate, input column).
 LATEST_MEASURES = {
-    "current_temperature": F.avg("current_temperature"),
-    "current_humidity": F.avg("current_humidity"),
-    "current_battery": F.avg("current_battery"),
+    "current_temperature": ("avg", "current_temperature"),
+    "current_humidity": ("avg", "current_humidity"),
+    "current_battery": ("avg", "current_battery"),
 }
 HOURLY_MEASURES = {
-    "avg_temperature": F.avg("avg_temperature"),
-    "min_temperature": F.min("min_temperature"),
-    "max_temperature": F.max("max_temperature"),
-    "avg_humidity": F.avg("avg_humidity"),
-    "min_humidity": F.min("min_humidity"),
-    "max_humidity": F.max("max_humidity"),
-    "avg_battery": F.avg("avg_battery"),
-    "event_count": F.sum("event_count").cast("bigint"),
+    "avg_temperature": ("avg", "avg_temperature"),
+    "min_temperature": ("min", "min_temperature"),
+    "max_temperature": ("max", "max_temperature"),
+    "avg_humidity": ("avg", "avg_humidity"),
+    "min_humidity": ("min", "min_humidity"),
+    "max_humidity": ("max", "max_humidity"),
+    "avg_battery": ("avg", "avg_battery"),
+    "event_count": ("sum", "event_count"),
 }
 DAILY_MEASURES = {
-    "avg_temperature": F.avg("avg_temperature"),
-    "min_temperature": F.min("min_temperature"),
-    "max_temperature": F.max("max_temperature"),
-    "avg_humidity": F.avg("avg_humidity"),
-    "total_events": F.sum("total_events").cast("bigint"),
+    "avg_temperature": ("avg", "avg_temperature"),
+    "min_temperature": ("min", "min_temperature"),
+    "max_temperature": ("max", "max_temperature"),
+    "avg_humidity": ("avg", "avg_humidity"),
+    "total_events": ("sum", "total_events"),
 }
 # Decimals each latest measure is displayed with.
 LATEST_DECIMALS = {"current_temperature": 2, "current_humidity": 1, "current_battery": 0}
 
 
+def measure(spec: Column | tuple[str, str]) -> Column:
+    if isinstance(spec, tuple):
+        fn, col = spec
+        return getattr(F, fn)(col)
+    return spec
+
+
 def explore(
     df: DataFrame,
     dimensions: dict[str, Column],
-    measures: dict[str, Column],
+    measures: dict[str, Column | tuple[str, str]],
     where: Column | None = None,
 ) -> DataFrame:
-    """Filter, group by the named dimensions and compute the named measures."""
+    """Filter, group by the named dimensions and compute the named measures.
+
+    A measure is a Column or an ``(aggregate, column)`` pair such as
+    ``("avg", "avg_temperature")``.
+    """
     if where is not None:
         df = df.where(where)
     return df.groupBy(*[c.alias(n) for n, c in dimensions.items()]).agg(
-        *[c.alias(n) for n, c in measures.items()]
+        *[measure(c).alias(n) for n, c in measures.items()]
     )
 
 

@@ -19,13 +19,14 @@ from sensorflow.functions.time import minutes_between, ts_lit
 from sensorflow.operators.joins import join_small
 
 DEVICE = ["device_mac", "device_type"]
-NEWEST_FIRST = [F.col("timestamp").desc(), F.col("inserted_at").desc(), F.col("raw_data").desc()]
+# Columns that order a device's readings, newest first.
+NEWEST_FIRST = ["timestamp", "inserted_at", "raw_data"]
 # One hour in microseconds: the age a baseline reading must have for hour_ago.
 HOUR_MICROS = 3_600_000_000
 
 
 def _newest(raw: DataFrame, k: int) -> DataFrame:
-    by_device = Window.partitionBy(*DEVICE).orderBy(*NEWEST_FIRST)
+    by_device = Window.partitionBy(*DEVICE).orderBy(*[F.col(c).desc() for c in NEWEST_FIRST])
     return raw.withColumn("_rank", F.row_number().over(by_device)).where(F.col("_rank") <= k)
 
 

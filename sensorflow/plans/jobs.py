@@ -325,3 +325,73 @@ def dashboard_refresh(spark: SparkSession, root: str, as_of: datetime | str = RO
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Webhook requests ------------------------------------------------------------
+
+REQUESTS_AS_OF = "2025-07-01T00:00:00Z"
+
+
+def _requests(spark: SparkSession, root: str) -> DataFrame:
+    return T.read_input(configure(spark), root, "webhook_requests")
+
+
+def ingest_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Requests to raw rows, dead letters, outcomes and audit records, each
+    written as a table; returns the raw rows read back.
+
+    Bodies are parsed once: the decoded requests are persisted for the four
+    outputs (recomputed from the input if an executor is lost).
+    """
+    from pyspark import StorageLevel
+
+    from sensorflow.operators import requests as Q
+
+    workspace = new_workspace(spark, "ingest")
+    decoded = Q.prepare(_requests(spark, root)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        normalized = Q.normalize_events(Q.detect_events(decoded))
+        T.append_table(Q.raw_rows(normalized), f"{workspace}/raw", "raw", load_id="requests")
+        Q.dead_letters(normalized).write.mode("append").parquet(f"{workspace}/dead_letters")
+        Q.request_outcomes(decoded).write.mode("append").parquet(f"{workspace}/outcomes")
+        Q.request_audit(decoded).write.mode("append").parquet(f"{workspace}/audit")
+    finally:
+        decoded.unpersist()
+    return T.read_table(spark, f"{workspace}/raw", "raw")
+
+
+def requests_to_hourly(spark: SparkSession, root: str, as_of=REQUESTS_AS_OF) -> DataFrame:
+    from sensorflow.operators import requests as Q
+
+    return rollups.hourly_stats(Q.raw_rows(Q.ingest(_requests(spark, root))), as_of)
+
+
+def request_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    from sensorflow.operators import requests as Q
+
+    return Q.request_outcomes(Q.prepare(_requests(spark, root)))
+
+
+def request_audit(spark: SparkSession, root: str) -> DataFrame:
+    from sensorflow.operators import requests as Q
+
+    return Q.request_audit(Q.prepare(_requests(spark, root)))
+
+
+def request_dead_letters(spark: SparkSession, root: str) -> DataFrame:
+    from sensorflow.operators import requests as Q
+
+    return Q.dead_letters(Q.ingest(_requests(spark, root)))
+
+
+def classify_devices(spark: SparkSession, root: str) -> DataFrame:
+    from sensorflow.operators import requests as Q
+
+    events = Q.detect_events(Q.prepare(_requests(spark, root)))
+    return Q.classify_devices(events).select("request_id", "device_class")
+
+
+def summarize_events(spark: SparkSession, root: str) -> DataFrame:
+    from sensorflow.operators import requests as Q
+
+    return Q.summarize_events(Q.classify_devices(Q.detect_events(Q.prepare(_requests(spark, root)))))
