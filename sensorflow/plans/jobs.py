@@ -395,3 +395,79 @@ def summarize_events(spark: SparkSession, root: str) -> DataFrame:
     from sensorflow.operators import requests as Q
 
     return Q.summarize_events(Q.classify_devices(Q.detect_events(Q.prepare(_requests(spark, root)))))
+
+
+# Queue messages --------------------------------------------------------------
+
+MESSAGES_AS_OF = "2025-06-29T12:00:00Z"
+DEAD_LETTERS_AS_OF = "2025-06-30T00:00:00Z"
+
+
+def _messages(spark: SparkSession, root: str) -> DataFrame:
+    return T.read_input(configure(spark), root, "queue_messages")
+
+
+def load_queue_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Load queue messages: valid ones appended to a raw table partitioned by
+    event date, rejected ones written verbatim as dead letters; returns the
+    raw rows read back.
+
+    The validated messages are written once to a staging table so the two
+    outputs do not parse every message twice, and a lost executor recomputes
+    only its own staging files.
+    """
+    from sensorflow.operators import messages as M
+
+    workspace = new_workspace(spark, "load-messages")
+    M.validate(_messages(spark, root)).write.parquet(f"{workspace}/validated")
+    validated = T.read_source(spark, f"{workspace}/validated", schemas.MESSAGE_DEAD_LETTERS)
+    T.append_table(M.decode(validated), f"{workspace}/raw", "raw", load_id="messages")
+    M.dead_letters(validated).write.mode("append").parquet(f"{workspace}/dead_letters")
+    return T.read_table(spark, f"{workspace}/raw", "raw")
+
+
+def message_validation(spark: SparkSession, root: str) -> DataFrame:
+    from sensorflow.operators import messages as M
+
+    return M.validate(_messages(spark, root))
+
+
+def message_dead_letters(spark: SparkSession, root: str) -> DataFrame:
+    """Write the rejected messages to a dead-letter table and return it."""
+    from sensorflow.operators import messages as M
+
+    path = new_workspace(spark, "dead-letters") + "/dead_letters"
+    M.dead_letters(M.validate(_messages(spark, root))).write.mode("append").parquet(path)
+    return T.read_source(spark, path, schemas.MESSAGE_DEAD_LETTERS)
+
+
+def dead_letter_summary(spark: SparkSession, root: str) -> DataFrame:
+    from sensorflow.operators import messages as M
+
+    return M.dead_letter_summary(M.validate(_messages(spark, root)))
+
+
+def message_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Encode every raw row as a queue message, write the messages as text
+    (one per line), read them back and decode them."""
+    from sensorflow.operators import messages as M
+
+    path = new_workspace(spark, "round-trip") + "/messages"
+    M.encode(_raw(spark, root)).write.text(path)
+    sent = spark.read.text(path).select(F.col("value"), F.lit(None).cast("timestamp").alias("published_at"))
+    return M.decode(M.validate(sent))
+
+
+def retained_messages(spark: SparkSession, root: str, as_of=MESSAGES_AS_OF, retention="24 hours") -> DataFrame:
+    from sensorflow.functions.time import ts_lit
+    from sensorflow.operators import messages as M
+
+    return M.retained(_messages(spark, root), ts_lit(as_of), retention).select("value", "published_at")
+
+
+def retained_dead_letters(spark: SparkSession, root: str, as_of=DEAD_LETTERS_AS_OF, retention="7 days") -> DataFrame:
+    from sensorflow.functions.time import ts_lit
+    from sensorflow.operators import messages as M
+
+    kept = M.retained(_messages(spark, root), ts_lit(as_of), retention)
+    return M.dead_letters(M.validate(kept))
