@@ -29,7 +29,7 @@ def climate_readings(raw: DataFrame) -> DataFrame:
     return raw.where(F.col("temperature").isNotNull() | F.col("humidity").isNotNull())
 
 
-def _reading_stats() -> list[Column]:
+def reading_stats() -> list[Column]:
     return [
         F.avg("temperature").alias("avg_temperature"),
         F.min("temperature").alias("min_temperature"),
@@ -59,7 +59,7 @@ def aggregate_hours(readings: DataFrame, as_of: datetime | str) -> DataFrame:
     """One row per UTC hour and device of already selected readings."""
     return (
         readings.groupBy(hour_of("timestamp").alias("hour_timestamp"), *DEVICE)
-        .agg(*_reading_stats())
+        .agg(*reading_stats())
         .withColumn("last_updated", ts_lit(as_of))
         .select(*schemas.HOURLY_COLUMNS)
     )

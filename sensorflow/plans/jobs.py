@@ -471,3 +471,80 @@ def retained_dead_letters(spark: SparkSession, root: str, as_of=DEAD_LETTERS_AS_
 
     kept = M.retained(_messages(spark, root), ts_lit(as_of), retention)
     return M.dead_letters(M.validate(kept))
+
+
+# Streams ---------------------------------------------------------------------
+#
+# Each stream job runs its stream to the end of the input, stops, and starts
+# it again from the same checkpoint, as a scheduler would; the second run
+# must find nothing left to do.
+
+STREAM_RUNS = 2
+
+
+def _run_stream(spark: SparkSession, source: str, schema, handle, checkpoint: str, mode: str = "append",
+                shape=None) -> None:
+    from sensorflow.streaming import pipelines as S
+
+    for _ in range(STREAM_RUNS):
+        stream = S.read_stream(spark, source, schema)
+        S.run_available(shape(stream) if shape else stream, handle, checkpoint, mode)
+
+
+def ingest_requests_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The request ingest as a restartable stream; returns the raw rows written."""
+    from sensorflow.streaming import pipelines as S
+
+    workspace = new_workspace(configure(spark), "ingest-stream")
+    _run_stream(spark, T.input_path(root, "webhook_requests"), schemas.REQUESTS,
+                S.request_ingest_handler(workspace), f"{workspace}/checkpoint")
+    return T.read_table(spark, f"{workspace}/raw", "raw")
+
+
+def stream_load_messages(spark: SparkSession, root: str) -> DataFrame:
+    """The queue-message load as a restartable stream; returns the raw rows written."""
+    from sensorflow.streaming import pipelines as S
+
+    workspace = new_workspace(configure(spark), "load-stream")
+    _run_stream(spark, T.input_path(root, "queue_messages"), schemas.MESSAGES,
+                S.message_load_handler(workspace), f"{workspace}/checkpoint")
+    return T.read_table(spark, f"{workspace}/raw", "raw")
+
+
+def stream_latest_state(spark: SparkSession, root: str) -> DataFrame:
+    """Each device's newest reading kept as streaming state; returns the
+    latest-state table built from the updates written."""
+    from sensorflow.streaming import pipelines as S
+
+    workspace = new_workspace(configure(spark), "latest-stream")
+    _run_stream(spark, T.input_path(root, "sensor_raw_data"), schemas.RAW,
+                S.updates_handler(f"{workspace}/latest_updates"), f"{workspace}/checkpoint", "update",
+                S.newest_per_device)
+    return S.latest_from_updates(spark, workspace)
+
+
+def stream_hourly_window(spark: SparkSession, root: str, lateness: str = "1 day",
+                         as_of=ROLLUP_AS_OF) -> DataFrame:
+    """Hourly statistics per device as one-hour tumbling windows over the raw
+    stream, with a watermark of ``lateness``."""
+    from sensorflow.streaming import pipelines as S
+
+    workspace = new_workspace(configure(spark), "window-stream")
+    _run_stream(spark, T.input_path(root, "sensor_raw_data"), schemas.RAW,
+                S.updates_handler(f"{workspace}/window_updates"), f"{workspace}/checkpoint", "update",
+                lambda s: S.hourly_windows(s, lateness))
+    return S.windows_from_updates(spark, workspace, as_of)
+
+
+def stream_refresh(spark: SparkSession, root: str, as_of=BATCH_AS_OF) -> DataFrame:
+    """Stream the landed batch into the tables seeded from the raw and hourly
+    inputs, keeping hourly, daily and latest current; returns the hourly table."""
+    from sensorflow.plans.refresh import Tables
+    from sensorflow.streaming import pipelines as S
+
+    workspace = new_workspace(configure(spark), "refresh-stream")
+    tables = Tables.create(spark, f"{workspace}/tables")
+    S.seed_refresh(tables, _raw(spark, root), _stored_hourly(spark, root), as_of)
+    _run_stream(spark, T.input_path(root, "sensor_raw_batch"), schemas.RAW,
+                S.refresh_handler(tables, as_of), f"{workspace}/checkpoint")
+    return tables.hourly()
