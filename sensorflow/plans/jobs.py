@@ -333,7 +333,7 @@ REQUESTS_AS_OF = "2025-07-01T00:00:00Z"
 
 
 def _requests(spark: SparkSession, root: str) -> DataFrame:
-    return T.read_input(configure(spark), root, "webhook_requests")
+    return T.spread(T.read_input(configure(spark), root, "webhook_requests"))
 
 
 def ingest_requests(spark: SparkSession, root: str) -> DataFrame:
@@ -404,6 +404,10 @@ DEAD_LETTERS_AS_OF = "2025-06-30T00:00:00Z"
 
 
 def _messages(spark: SparkSession, root: str) -> DataFrame:
+    return T.spread(_stored_messages(spark, root))
+
+
+def _stored_messages(spark: SparkSession, root: str) -> DataFrame:
     return T.read_input(configure(spark), root, "queue_messages")
 
 
@@ -462,15 +466,15 @@ def retained_messages(spark: SparkSession, root: str, as_of=MESSAGES_AS_OF, rete
     from sensorflow.functions.time import ts_lit
     from sensorflow.operators import messages as M
 
-    return M.retained(_messages(spark, root), ts_lit(as_of), retention).select("value", "published_at")
+    return M.retained(_stored_messages(spark, root), ts_lit(as_of), retention).select("value", "published_at")
 
 
 def retained_dead_letters(spark: SparkSession, root: str, as_of=DEAD_LETTERS_AS_OF, retention="7 days") -> DataFrame:
     from sensorflow.functions.time import ts_lit
     from sensorflow.operators import messages as M
 
-    kept = M.retained(_messages(spark, root), ts_lit(as_of), retention)
-    return M.dead_letters(M.validate(kept))
+    kept = M.retained(_stored_messages(spark, root), ts_lit(as_of), retention)
+    return M.dead_letters(M.validate(T.spread(kept)))
 
 
 # Streams ---------------------------------------------------------------------

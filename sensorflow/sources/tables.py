@@ -52,6 +52,20 @@ def read_input(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_source(spark, input_path(root, name), INPUT_SCHEMAS.get(name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over at least the cluster's default parallelism.
+
+    Parsing JSON costs far more per row than reading it, so a table stored in
+    fewer splits than there are cores is round-robin repartitioned before
+    parsing. A large table already has more splits than cores and is left
+    as it is (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def with_day(df: DataFrame, time_col: str, day_col: str) -> DataFrame:
     return df.withColumn(day_col, day_of(time_col))
 
