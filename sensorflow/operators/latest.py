@@ -21,12 +21,17 @@ from sensorflow.operators.joins import join_small
 DEVICE = ["device_mac", "device_type"]
 # Columns that order a device's readings, newest first.
 NEWEST_FIRST = ["timestamp", "inserted_at", "raw_data"]
+# The other columns, greater values (NULLs last) first, settle ties between
+# rows that agree on the three above but are not exact copies.
+TIE_BREAK = [c for c in schemas.RAW_COLUMNS if c not in NEWEST_FIRST + DEVICE]
+READING_ORDER = NEWEST_FIRST + TIE_BREAK
 # One hour in microseconds: the age a baseline reading must have for hour_ago.
 HOUR_MICROS = 3_600_000_000
 
 
 def _newest(raw: DataFrame, k: int) -> DataFrame:
-    by_device = Window.partitionBy(*DEVICE).orderBy(*[F.col(c).desc() for c in NEWEST_FIRST])
+    order = [F.col(c).desc_nulls_last() for c in READING_ORDER if c in raw.columns]
+    by_device = Window.partitionBy(*DEVICE).orderBy(*order)
     return raw.withColumn("_rank", F.row_number().over(by_device)).where(F.col("_rank") <= k)
 
 
@@ -63,7 +68,7 @@ def change_literal(state: DataFrame) -> DataFrame:
 
 def change_previous(raw: DataFrame) -> DataFrame:
     """Newest temperature and its change from the device's previous reading."""
-    top2 = _newest(raw.select(*DEVICE, "timestamp", "inserted_at", "raw_data", "temperature"), 2)
+    top2 = _newest(raw.select(*DEVICE, *READING_ORDER), 2)
     per_device = top2.groupBy(*DEVICE).agg(
         F.min_by(F.struct("timestamp", "temperature"), "_rank").alias("first"),
         F.max_by("temperature", "_rank").alias("previous_temperature"),
@@ -91,12 +96,12 @@ def change_hour_ago(raw: DataFrame) -> DataFrame:
         *DEVICE, F.col("timestamp").alias("last_updated"), F.col("temperature").alias("current_temperature")
     )
     cutoffs = newest.select(*DEVICE, (F.unix_micros("last_updated") - HOUR_MICROS).alias("_cutoff"))
-    older = join_small(raw.select(*DEVICE, "timestamp", "inserted_at", "raw_data", "temperature"), cutoffs, DEVICE)
+    older = join_small(raw.select(*DEVICE, *READING_ORDER), cutoffs, DEVICE)
     baseline = (
         older.where(F.unix_micros("timestamp") <= F.col("_cutoff"))
         .groupBy(*DEVICE)
         .agg(
-            F.max_by("temperature", F.struct("timestamp", "inserted_at", "raw_data")).alias("baseline_temperature")
+            F.max_by("temperature", F.struct(*READING_ORDER)).alias("baseline_temperature")
         )
     )
     return newest.join(baseline, DEVICE, "left").select(
@@ -134,7 +139,7 @@ def device_latest(raw: DataFrame, as_of: datetime | str, change: str = "literal"
 
 def freshness(raw: DataFrame, as_of: datetime | str) -> DataFrame:
     """Per device: last update, minutes since it and whether it is recent."""
-    newest = latest_rows(raw.select(*DEVICE, "timestamp", "inserted_at", "raw_data"))
+    newest = latest_rows(raw.select(*DEVICE, *NEWEST_FIRST))
     return with_freshness(newest.select(*DEVICE, F.col("timestamp").alias("last_updated")), as_of)
 
 
@@ -145,8 +150,3 @@ def stale_devices(raw: DataFrame, as_of: datetime | str, minutes: int = 60) -> D
         .where(F.col("minutes_since_update") >= minutes)
         .select(*DEVICE, "last_updated", "minutes_since_update")
     )
-
-
-def newest_key(df: DataFrame) -> Column:
-    """The ordering key that picks a device's newest row, as one struct."""
-    return F.struct("timestamp", "inserted_at", "raw_data")

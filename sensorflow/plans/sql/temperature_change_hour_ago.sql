@@ -1,6 +1,8 @@
 WITH ranked AS (
   SELECT device_mac, device_type, "timestamp" AS ts, inserted_at, raw_data, temperature,
-         row_number() OVER (PARTITION BY device_mac, device_type ORDER BY "timestamp" DESC, inserted_at DESC, raw_data DESC) AS rn
+         row_number() OVER (PARTITION BY device_mac, device_type ORDER BY "timestamp" DESC, inserted_at DESC, raw_data DESC, event_type DESC NULLS LAST, event_version DESC NULLS LAST,
+        temperature DESC NULLS LAST, humidity DESC NULLS LAST, battery DESC NULLS LAST, lock_state DESC NULLS LAST,
+        detection_state DESC NULLS LAST, open_state DESC NULLS LAST, power_state DESC NULLS LAST, brightness DESC NULLS LAST) AS rn
   FROM sensor_raw_data
 ),
 newest AS (SELECT * FROM ranked WHERE rn = 1),

@@ -15,7 +15,7 @@ from tests.compare import diff
 SQL = statements()
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["odd", "sf0.001", "sf0.01"])
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_job_matches_sql(spark, data_root, name, scale):
     folder = f"{data_root}/{scale}"

@@ -76,7 +76,7 @@ def expected_reason(value: str | None) -> str | None:
     return None
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["odd", "sf0.001", "sf0.01"])
 def test_validation_matches_rules(spark, data_root, scale):
     got = jobs.message_validation(spark, f"{data_root}/{scale}").collect()
     mismatched = [(r["value"], r["reason"]) for r in got if expected_reason(r["value"]) != r["reason"]]
