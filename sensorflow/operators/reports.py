@@ -124,3 +124,18 @@ def table_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.withColumn("has_rows", F.col("row_count") > 0)
+
+
+def arrival_delays(raw: DataFrame, late_after_minutes: int = 60) -> DataFrame:
+    """Per UTC event date: readings, readings that reached the table
+    ``late_after_minutes`` or more after their event time, and the longest
+    delay in whole minutes. Future-dated readings have a negative delay and
+    are never late. A two-phase aggregate: one partial row per task and day.
+    """
+    delay = F.unix_micros("inserted_at") - F.unix_micros("timestamp")
+    limit = late_after_minutes * 60_000_000
+    return raw.groupBy(F.to_date("timestamp").alias("event_date")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_if(delay >= limit).alias("late_readings"),
+        F.floor(F.max(delay) / 60_000_000).cast("bigint").alias("max_delay_minutes"),
+    )

@@ -552,3 +552,18 @@ def stream_refresh(spark: SparkSession, root: str, as_of=BATCH_AS_OF) -> DataFra
     _run_stream(spark, T.input_path(root, "sensor_raw_batch"), schemas.RAW,
                 S.refresh_handler(tables, as_of), f"{workspace}/checkpoint")
     return tables.hourly()
+
+
+# Monitoring ------------------------------------------------------------------
+
+
+def arrival_delays(spark: SparkSession, root: str, late_after_minutes: int = 60) -> DataFrame:
+    """How late readings reach the raw table, per event date."""
+    return R.arrival_delays(_raw(spark, root), late_after_minutes)
+
+
+def sender_retries(spark: SparkSession, root: str) -> DataFrame:
+    """Webhook events the sender delivered more than once."""
+    from sensorflow.operators import requests as Q
+
+    return Q.sender_retries(_requests(spark, root))
