@@ -43,6 +43,22 @@ def device_status(latest: DataFrame) -> DataFrame:
     )
 
 
+def low_battery_devices(latest: DataFrame, threshold: float = 20.0) -> DataFrame:
+    """Devices whose current battery is under ``threshold`` percent, lowest
+    first, with their place in that order; a maintenance alert list.
+
+    Devices with no battery reading are left out: an unknown level is not a
+    low one. Stale devices stay in, since a flat battery is a common reason
+    for a device to go quiet.
+    """
+    low = latest.where(F.col("current_battery") < F.lit(threshold)).select(
+        "device_mac", "device_type", "last_updated", "current_battery", "minutes_since_update"
+    )
+    return with_position(
+        low, [F.col("current_battery").asc(), F.col("device_mac").asc(), F.col("device_type").asc()]
+    )
+
+
 def devices_by_recency(latest: DataFrame) -> DataFrame:
     """All devices, newest update first, with their place in that order."""
     return with_position(

@@ -189,6 +189,10 @@ def battery_by_device(spark: SparkSession, root: str, as_of=ROLLUP_AS_OF) -> Dat
     return R.battery_by_device(_latest(spark, root, as_of))
 
 
+def low_battery_devices(spark: SparkSession, root: str, as_of=ROLLUP_AS_OF, threshold: float = 20.0) -> DataFrame:
+    return R.low_battery_devices(_latest(spark, root, as_of), threshold)
+
+
 def device_status(spark: SparkSession, root: str, as_of=ROLLUP_AS_OF) -> DataFrame:
     return R.device_status(_latest(spark, root, as_of))
 
