@@ -109,22 +109,29 @@ def with_position(df: DataFrame, order: list[Column]) -> DataFrame:
     """Add a 1-based ``position`` in a total order over all rows, without
     moving every row into one task.
 
-    Rows are range-partitioned and sorted, the sorted result is checkpointed
-    to the shared checkpoint folder (so partition ids stay fixed), each
-    partition numbers its own rows, and a broadcast table of per-partition
-    offsets (one row per partition) turns local numbers into global ones.
+    Rows are range-partitioned and sorted. In the same pass each row takes
+    its partition id and its number within the partition: the lower 33 bits
+    of ``monotonically_increasing_id`` count rows in partition order, so the
+    sorted rows need no second shuffle to be numbered. The result is
+    checkpointed to the shared checkpoint folder (so the numbers stay fixed),
+    and a broadcast table of per-partition offsets (one row per partition)
+    turns local numbers into global ones.
     """
     configure(df.sparkSession)
-    sorted_rows = df.orderBy(*order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    part = F.spark_partition_id().cast("bigint")
+    sorted_rows = (
+        df.orderBy(*order)
+        .withColumn("_part", part)
+        .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(part, 33) + 1)
+        .checkpoint(eager=True)
+    )
     counts = sorted_rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",
         (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
     ).fillna(0, ["_offset"])
-    local = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
     return (
-        sorted_rows.withColumn("_local", local)
-        .join(F.broadcast(offsets), "_part")
+        sorted_rows.join(F.broadcast(offsets), "_part")
         .withColumn("position", (F.col("_offset") + F.col("_local")).cast("bigint"))
         .drop("_part", "_local", "_offset")
     )

@@ -1,10 +1,12 @@
-"""The low-battery alert list against hand-built rows and a plain-Python count."""
+"""Global positions and the low-battery alert list against hand-built rows and plain Python."""
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from sensorflow.operators.reports import low_battery_devices
+from pyspark.sql import functions as F
+
+from sensorflow.operators.reports import low_battery_devices, with_position
 from sensorflow.plans import jobs
 
 LATEST = "device_mac string, device_type string, last_updated timestamp, current_battery long, minutes_since_update long"
@@ -43,3 +45,11 @@ def test_low_battery_matches_brute_force_on_odd_tables(spark, data_root):
     assert want, "the odd tables should hold some devices under 60%"
     assert [(r.current_battery, r.device_mac, r.device_type) for r in got] == want
     assert [r.position for r in got] == list(range(1, len(want) + 1))
+
+
+def test_positions_follow_a_total_order_across_many_partitions(spark):
+    rows = spark.range(0, 20000, 1, 12).select((F.col("id") * 7919 % 97).alias("k"), F.col("id"))
+    got = with_position(rows, [F.col("k").desc(), F.col("id").asc()]).orderBy("position").collect()
+    want = sorted(((r.k, r.id) for r in rows.collect()), key=lambda t: (-t[0], t[1]))
+    assert [(r.k, r.id) for r in got] == want
+    assert [r.position for r in got] == list(range(1, len(want) + 1))
