@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorflow.llm import chat, curriculum, decontamination, repetition, secrets, sharding
+from sensorflow.llm import chat, curriculum, decontamination, near_duplicates, repetition, secrets, sharding
 from sensorflow.session import configure
 
 
@@ -53,3 +53,9 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item and its place."""
     benchmark = configure(spark).read.parquet(f"{folder}/benchmark.parquet")
     return decontamination.leaks(_documents(spark, folder), benchmark).drop("document")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates that every document belongs to, on four-word shingles."""
+    grouped = near_duplicates.groups(_documents(spark, folder), words_per_shingle=4)
+    return grouped.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
