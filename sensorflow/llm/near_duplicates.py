@@ -9,9 +9,10 @@ similarity of 0.8 or more. Groups are the connected components of these links.
 2. Documents with the same shingle set are one class, so copies cost nothing more.
 3. Registers are banded by fives; classes that agree in a band share a bucket. A
    pair at the threshold is missed with a chance of 3 in a million.
-4. In each bucket all classes are compared with one pivot. That links a group of
-   any size with as many comparisons as it has members. What is still apart
-   afterwards is compared across the groups of the bucket.
+4. Each bucket has one class as its pivot, and each class is compared with the
+   pivot it shares most bands with and with the most central one. That links a group of any size with as many
+   comparisons as it has members. What is still apart afterwards is compared
+   across the groups of the bucket.
 5. A pair is first estimated from its equal registers, corrected for chance
    collisions, and then confirmed on the full sets.
 
@@ -38,9 +39,9 @@ WORDS_PER_SHINGLE = 5
 MIN_PERCENT = 80
 REGISTERS, ROWS_PER_BAND = 160, 5
 MANTISSA_BITS = 8
-# Pairs estimated this far below the threshold are dropped: five standard
+# Pairs estimated this far below the threshold are dropped: four standard
 # deviations of an estimate from 160 registers.
-MARGIN = 0.16
+MARGIN = 0.127
 
 _SEEDS = np.random.default_rng(31).integers(0, 1 << 63, (2, REGISTERS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -123,27 +124,27 @@ def estimated_similarity(left: str, right: str) -> Column:
     return (1 - different / REGISTERS - chance) / (1 - chance)
 
 
-def _possible(pairs: DataFrame) -> DataFrame:
-    """Pairs whose set sizes and registers allow the similarity."""
+def _possible() -> Column:
+    """Whether the set sizes and registers of ``a`` and ``b`` allow the similarity."""
     sizes = 100 * F.least("n_a", "n_b") >= MIN_PERCENT * F.greatest("n_a", "n_b")
-    return pairs.where(sizes & (estimated_similarity("registers_a", "registers_b") >= MIN_PERCENT / 100 - MARGIN))
+    return sizes & (estimated_similarity("registers_a", "registers_b") >= MIN_PERCENT / 100 - MARGIN)
 
 
 def _side(classes: DataFrame, side: str) -> DataFrame:
     return classes.select(F.col("set_key").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("registers").alias(f"registers_{side}"))
 
 
-def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, size: int) -> DataFrame:
-    """The pairs (``a``, ``b``) that are similar on their full sets."""
-    pairs = stored(pairs.select("a", "b").distinct(), "possible-links")
-    keys = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct()
-    needed = stored(classes.join(keys, "set_key").select("text_key").distinct(), "texts-to-compare")
+def _shingle_sets(keys: DataFrame, classes: DataFrame, texts: DataFrame, size: int) -> DataFrame:
+    """The full shingle sets of the classes in ``keys``, made from one text of each."""
+    needed = stored(classes.join(keys.distinct(), "set_key").select("text_key").distinct(), "texts-to-compare")
     chosen = texts.join(small_side(needed), "text_key", "left_semi").dropDuplicates(["text_key"]).select("text")
-    sets = stored(chosen.mapInArrow(partial(_full_sets, size=size), "set_key long, shingles array<long>"), "shingle-sets")
-    side = lambda name: sets.select(F.col("set_key").alias(name), F.col("shingles").alias(f"set_{name}"))
-    both = pairs.join(side("a"), "a").join(side("b"), "b")
+    return stored(chosen.mapInArrow(partial(_full_sets, size=size), "set_key long, shingles array<long>"), "shingle-sets")
+
+
+def _similar() -> Column:
+    """Whether ``set_a`` and ``set_b`` reach the similarity."""
     shared = F.size(F.array_intersect("set_a", "set_b"))
-    return both.where(100 * shared >= MIN_PERCENT * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b")
+    return 100 * shared >= MIN_PERCENT * (F.size("set_a") + F.size("set_b") - shared)
 
 
 def groups(documents: DataFrame, *, text: str = "text", doc_id: str = "doc_id", words_per_shingle: int = WORDS_PER_SHINGLE) -> DataFrame:
@@ -155,10 +156,24 @@ def groups(documents: DataFrame, *, text: str = "text", doc_id: str = "doc_id",
     classes = stored(sketches.where("n_shingles > 0").drop("doc_id").dropDuplicates(["set_key"]), "classes")
 
     members = classes.select(F.col("set_key").alias("b"), F.explode("buckets").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.min("b").alias("a"), F.count("*").alias("members")).where("members > 1").drop("members")
+    shared = members.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     members = stored(members.join(shared, "bucket"), "bucket-members")
-    stars = members.where("a != b").select("a", "b").distinct().join(_side(classes, "a"), "a").join(_side(classes, "b"), "b")
-    links = stored(_confirmed(_possible(stars), classes, texts.select("text", "text_key"), words_per_shingle), "confirmed-links")
+
+    # The text that others were copied from meets most of them, so the class
+    # with the largest buckets is the pivot.
+    company = members.groupBy("b").agg(F.sum("members").alias("company"))
+    pivots = members.join(company, "b").groupBy("bucket").agg(F.max_by("b", F.struct("company", "b")).alias("a"))
+    agreed = members.join(pivots, "bucket").where("a != b").groupBy("b", "a").agg(F.count("*").alias("bands"))
+    agreed = agreed.join(company.toDF("a", "company"), "a")
+    central, closest = F.max_by("a", F.struct("company", "a")), F.max_by("a", F.struct("bands", "company", "a"))
+    chosen = agreed.groupBy("b").agg(F.array_distinct(F.array(central, closest)).alias("pivots"))
+    stars = chosen.select("b", F.explode("pivots").alias("a"))
+    stars = stars.join(_side(classes, "a"), "a").join(_side(classes, "b"), "b")
+    stars = stored(stars.where(_possible()).select("a", "b"), "possible-links")
+    keys = stars.select(F.col("a").alias("set_key")).union(stars.select("b"))
+    sets = _shingle_sets(keys, classes, texts, words_per_shingle)
+    stars = stars.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+    links = stored(stars.where(_similar()).select("a", "b"), "confirmed-links")
 
     # Buckets that still hold several groups: all members outside the largest
     # group are compared with the members of other groups.
@@ -167,11 +182,18 @@ def groups(documents: DataFrame, *, text: str = "text", doc_id: str = "doc_id",
     sizes = placed.groupBy("bucket", "component").agg(F.count("*").alias("members")).groupBy("bucket")
     mixed = sizes.agg(F.max(F.struct("members", "component"))["component"].alias("largest"), F.count("*").alias("apart")).where("apart > 1").drop("apart")
     placed = stored(placed.join(mixed, "bucket"), "unlinked-members")
-    left = placed.where("component != largest").select("bucket", F.col("node").alias("a"), F.col("component").alias("component_a")).join(_side(classes, "a"), "a")
-    right = placed.select("bucket", F.col("node").alias("b"), F.col("component").alias("component_b"), "largest").join(_side(classes, "b"), "b")
-    once = (F.col("component_b") == F.col("largest")) | (F.col("a") < F.col("b"))
-    rest = _possible(left.join(right, "bucket").where((F.col("component_a") != F.col("component_b")) & once))
-    more = _confirmed(rest, classes, texts.select("text", "text_key"), words_per_shingle)
+    sets = _shingle_sets(placed.select(F.col("node").alias("set_key")), classes, texts, words_per_shingle)
+    side = lambda rows, name: (
+        rows.select("bucket", F.col("node").alias(name), F.col("component").alias(f"component_{name}"), (F.col("component") == F.col("largest")).alias(f"largest_{name}"))
+        .join(_side(classes, name), name)
+        .join(sets.toDF(name, f"set_{name}"), name)
+    )
+    once = F.col("largest_b") | (F.col("a") < F.col("b"))
+    # The full comparison is part of the join's condition, so that pairs which
+    # are not links never become rows.
+    linked = (F.col("component_a") != F.col("component_b")) & once & _possible() & _similar()
+    left, right = side(placed.where("component != largest"), "a"), side(placed, "b")
+    more = left.join(right.withColumnRenamed("bucket", "bucket_b"), (F.col("bucket") == F.col("bucket_b")) & linked).select("a", "b")
     found = components(links.union(more)).withColumnRenamed("node", "set_key")
 
     own = sketches.groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("first")).where("n_shingles > 0")
