@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorflow.llm import chat, curriculum, decontamination, near_duplicates, repetition, secrets, sharding
+from sensorflow.llm import chat, curriculum, decontamination, language_model, line_quality, near_duplicates, repetition, secrets, sharding
 from sensorflow.session import configure
 
 
@@ -59,3 +59,23 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates that every document belongs to, on four-word shingles."""
     grouped = near_duplicates.groups(_documents(spark, folder), words_per_shingle=4)
     return grouped.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def _remainder(divisor: int):
+    """CRC-32 of the document id as text, modulo ``divisor``; a NULL id counts as the empty text."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % divisor
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every text; a tenth of the documents is held out from training."""
+    scored = language_model.scores(_documents(spark, folder), _remainder(10) != 0, carry=["doc_id"]).select("row.*", "*").drop("row")
+    return scored.withColumn("held_out", _remainder(10) == 0)
+
+
+def line_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document; a third of the documents is held out from training."""
+    documents = _documents(spark, folder)
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(_remainder(3) != 1)
+    model = line_quality.fit(line_quality.labelled_sample(documents, labels))
+    scores = line_quality.scored(documents, model, carry=["doc_id"]).select("row.doc_id", "score")
+    return scores.select("doc_id", (_remainder(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

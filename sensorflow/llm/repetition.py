@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sensorflow.llm.text import Block, SpanHash, find_words, mix, repeated, row_sums, seen_before, text_blocks, windows
+from sensorflow.llm.text import Block, SpanHash, find_lines, find_words, mix, repeated, row_sums, seen_before, text_blocks, windows
 
 MIN_WORDS = 50
 MAX_REPEAT_WORD_PERCENT = 50
@@ -64,18 +64,7 @@ def measure_block(block: Block) -> dict[str, np.ndarray]:
     out = {"n_words": words.counts, "word_chars": total, "n_symbols": block.per_row(_SYMBOLS[block.data])}
     share = lambda part: part / np.maximum(total, 1)
 
-    # Lines end at a newline or at the end of their text.
-    is_end = np.zeros(len(block.data) + 1, bool)
-    is_end[np.flatnonzero(block.data == 10)] = True
-    newline = np.flatnonzero(is_end[:-1])
-    begins = np.unique(np.concatenate([block.offsets[:-1], newline + 1]))
-    begins = begins[begins < len(block.data)]
-    ends = np.append(begins[1:], len(block.data))
-    ends = ends - (block.data[ends - 1] == 10) if len(begins) else ends[:0]
-    first_word, last_word = np.searchsorted(words.starts, begins), np.searchsorted(words.starts, ends)
-    has_word = last_word > first_word
-    begins, ends, first_word, last_word = (x[has_word] for x in (begins, ends, first_word, last_word))
-    row = np.searchsorted(block.offsets, begins, "right") - 1
+    begins, ends, first_word, last_word, row = find_lines(block, words)
     keys = spans(begins, ends) ^ mix(row.astype(np.uint64) + np.uint64(1))
     again = seen_before(keys)
     line_rows = np.searchsorted(row, np.arange(block.rows + 1))

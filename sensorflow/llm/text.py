@@ -133,6 +133,22 @@ def find_words(block: Block) -> Words:
     return Words(starts, ends, np.searchsorted(starts, cuts))
 
 
+def find_lines(block: Block, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Begin, end, first and last word (exclusive), and row of each line that has a word.
+
+    Lines end at a newline or at the end of their text.
+    """
+    newline = np.flatnonzero(block.data == 10)
+    begins = np.unique(np.concatenate([block.offsets[:-1], newline + 1]))
+    begins = begins[begins < len(block.data)]
+    ends = np.append(begins[1:], len(block.data))
+    ends = ends - (block.data[ends - 1] == 10) if len(begins) else ends[:0]
+    first, last = np.searchsorted(words.starts, begins), np.searchsorted(words.starts, ends)
+    filled = last > first
+    row = np.searchsorted(block.offsets, begins[filled], "right") - 1
+    return begins[filled], ends[filled], first[filled], last[filled], row
+
+
 def windows(words: Words, hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``size`` words, and the first word of each run.
 
