@@ -115,9 +115,9 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (x - 0.5) * np.log(x) - x + 0.5 * np.log(2 * np.pi) + 1 / (12 * x) - 1 / (360 * x**3) - shift
 
 
-def _decisions(counts: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each value of a byte's first ``level`` bits: log evidence of the next bits seen, and the estimate that the next is 1."""
-    halves = counts.reshape(len(counts), 1 << level, 2, -1).sum(3, dtype=np.float64)
+def _decisions(counts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each ``width`` byte values, which share their first bits: log evidence of the next bits seen, and the estimate that the next is 1."""
+    halves = counts.reshape(len(counts), -1, 2, width // 2).sum(3, dtype=np.float64)
     zeros, ones = halves[:, :, 0], halves[:, :, 1]
     evidence = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - np.log(np.pi) - _log_gamma(zeros + ones + 1)
     return evidence, (ones + 0.5) / (zeros + ones + 1)
@@ -137,7 +137,7 @@ class ContextTree:
         if len(depths) == 0:
             depths, contexts = np.zeros(1, np.int64), np.zeros(1, np.int64)
         total = len(depths)
-        counts = np.zeros((total, 256))
+        counts = np.zeros((total, 256), np.float32)
         counts[place, byte] = count
         keys, places = [], []
         for depth in range(DEPTH + 1):
@@ -158,29 +158,35 @@ class ContextTree:
 
         tree = cls(keys, places, np.zeros((total, 256), np.float32))
         for level in range(8):  # the decisions after `level` known bits
-            evidence, estimate = _decisions(counts, level)
-            below, other_estimate = _decisions(others, level)
-            own_share = np.ones_like(evidence)
-            for depth in range(DEPTH, -1, -1):
-                own = places[depth]
-                deeper = own[inner[own]]
-                # The weighted evidence is half the own estimate's and half the product of those below.
-                mixed = np.logaddexp(evidence[deeper], below[deeper]) - np.log(2)
-                own_share[deeper] = np.exp(evidence[deeper] - np.log(2) - mixed)
-                evidence[deeper] = mixed
-                if depth:
-                    np.add.at(below, parents[own], evidence[own])
-            # Going down, each context's estimate takes its share of what the shorter ones leave.
-            left, chance = np.ones_like(estimate), own_share * estimate
-            for depth in range(1, DEPTH + 1):
-                own = places[depth]
-                left[own] = (left * (1 - own_share))[parents[own]]
-                chance[own] = chance[parents[own]] + left[own] * chance[own]
-            one = np.clip(chance + left * (1 - own_share) * other_estimate, 1e-9, 1 - 1e-9)
-            both = np.log10(np.stack([1 - one, one], 2)).reshape(total, -1)
-            tree.table += np.repeat(both, 256 >> (level + 1), axis=1).astype(np.float32)
+            width = 256 >> level
+            for first in range(0, 256, 16 * width):  # up to 16 decisions at a time, which bounds memory
+                part = slice(first, first + 16 * width)
+                one = tree._mixed(_decisions(counts[:, part], width), _decisions(others[:, part], width), parents, inner)
+                both = np.log10(np.stack([1 - one, one], 2)).reshape(total, -1)
+                tree.table[:, part] += np.repeat(both, width // 2, axis=1)
         return tree
 
+    def _mixed(self, own: tuple[np.ndarray, np.ndarray], others: tuple[np.ndarray, np.ndarray], parents: np.ndarray, inner: np.ndarray) -> np.ndarray:
+        """The probability of a 1 after each context, mixed over all depths."""
+        (evidence, estimate), (below, other_estimate) = own, others
+        own_share = np.ones_like(evidence)
+        for depth in range(DEPTH, -1, -1):
+            here = self.places[depth]
+            deeper = here[inner[here]]
+            # The weighted evidence is half the own estimate's and half the product of those below.
+            mixed = np.logaddexp(evidence[deeper], below[deeper]) - np.log(2)
+            own_share[deeper] = np.exp(evidence[deeper] - np.log(2) - mixed)
+            evidence[deeper] = mixed
+            if depth:
+                np.add.at(below, parents[here], evidence[here])
+        # Going down, each context's estimate takes its share of what the shorter ones leave.
+        left, chance = np.ones_like(estimate), own_share * estimate
+        for depth in range(1, DEPTH + 1):
+            here = self.places[depth]
+            left[here] = (left * (1 - own_share))[parents[here]]
+            chance[here] = chance[parents[here]] + left[here] * chance[here]
+        return np.clip(chance + left * (1 - own_share) * other_estimate, 1e-9, 1 - 1e-9)
+
     def score(self, sequence: np.ndarray) -> np.ndarray:
         """Log10 probability of each sequence's last byte after the longest kept context."""
         place = np.full(len(sequence), self.places[0][0])

@@ -57,7 +57,11 @@ def line_features(block: Block) -> Lines:
         shares.append((total[ends] - total[begins]) / length)
     again = seen_before(SpanHash(block.data)(begins, ends) ^ mix(row.astype(np.uint64) + np.uint64(1)))
     n_words = last - first
-    own = np.stack([*shares, again, np.log1p(n_words), np.log1p(length / np.maximum(n_words, 1))], 1)
+    # A word right after itself.
+    hashes = SpanHash(block.data)(words.starts, words.ends)
+    double = np.concatenate([[0, 0], np.cumsum(hashes[1:] == hashes[:-1])])[: len(hashes) + 1]
+    doubled = (double[last] - double[first + 1]) / n_words
+    own = np.stack([*shares, again, doubled, np.log1p(n_words), np.log1p(length / np.maximum(n_words, 1))], 1)
 
     own = np.concatenate([own, np.zeros((len(empty), own.shape[1]))])
     row, length = np.concatenate([row, empty]), np.concatenate([length, np.ones(len(empty))])
@@ -165,7 +169,7 @@ def fit(labelled: DataFrame) -> LineModel:
     """A model of the ``text`` and ``label`` (0 or 1) columns; the caller bounds the number of rows."""
     found = labelled.mapInArrow(_features, "label int, features array<double>, length array<double>").toArrow()
     if found.num_rows == 0:
-        return LineModel(np.zeros(3 * (_KINDS.shape[1] + 3) + 1), np.zeros((2, 2)))
+        return LineModel(np.zeros(3 * (_KINDS.shape[1] + 4) + 1), np.zeros((2, 2)))
     length = found.column("length").combine_chunks()
     features = found.column("features").combine_chunks().flatten().to_numpy().reshape(len(length.flatten()), -1)
     rows = np.concatenate([[0], np.cumsum(length.value_lengths().to_numpy())])
