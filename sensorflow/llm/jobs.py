@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorflow.llm import chat, curriculum, decontamination, language_model, line_quality, near_duplicates, repetition, secrets, sharding
+from sensorflow.llm import chat, curriculum, decontamination, language_model, line_quality, near_duplicates, repeated_passages, repetition, secrets, sharding
 from sensorflow.session import configure
 
 
@@ -79,3 +79,8 @@ def line_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = line_quality.fit(line_quality.labelled_sample(documents, labels))
     scores = line_quality.scored(documents, model, carry=["doc_id"]).select("row.doc_id", "score")
     return scores.select("doc_id", (_remainder(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages that occurred earlier."""
+    return repeated_passages.without_repeats(_documents(spark, folder))

@@ -66,7 +66,7 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[first], np.add.reduceat(counts, first) if len(keys) else counts
 
 
-def _count(batches: Iterator[pa.RecordBatch], parts) -> Iterator[pa.RecordBatch]:
+def _count(batches: Iterator[pa.RecordBatch], parts, lower: bool) -> Iterator[pa.RecordBatch]:
     """Counts of the numbers that ``parts`` finds in each block, summed within the task as far as memory allows."""
     keys, counts, held = [], [], 0
 
@@ -75,7 +75,7 @@ def _count(batches: Iterator[pa.RecordBatch], parts) -> Iterator[pa.RecordBatch]
         return pa.RecordBatch.from_arrays([pa.array(x) for x in found], names=["key", "count"])
 
     for batch in batches:
-        for block in text_blocks(batch.column("text"), lower=True):
+        for block in text_blocks(batch.column("text"), lower=lower):
             own = _summed(own := parts(block), np.ones(len(own), np.int64))
             keys.append(own[0])
             counts.append(own[1])
@@ -101,9 +101,9 @@ def word_keys(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return keys, bounds
 
 
-def counted(texts: DataFrame, parts) -> DataFrame:
-    """``key`` and ``count`` over all texts."""
-    return texts.mapInArrow(partial(_count, parts=lambda block: parts(block)[0]), "key long, count long").groupBy("key").agg(F.sum("count").alias("count"))
+def counted(texts: DataFrame, parts, *, lower: bool = True) -> DataFrame:
+    """``key`` and ``count`` over all texts, in lower case if asked."""
+    return texts.mapInArrow(partial(_count, parts=lambda block: parts(block)[0], lower=lower), "key long, count long").groupBy("key").agg(F.sum("count").alias("count"))
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
