@@ -72,14 +72,15 @@ def chosen_parts(block: Block) -> tuple[np.ndarray, None]:
 
 
 def _bit(parts: np.ndarray) -> np.ndarray:
-    return (parts >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+    """A part's place in the filter, from its low bits: the high ones of least hashes are mostly 0, the lowest is always 1."""
+    return (parts >> np.uint64(1)).astype(np.int64) & ((1 << FILTER_BITS) - 1)
 
 
 def part_filter(texts: DataFrame) -> np.ndarray:
     """Bits of all parts that occur more than once, 16 MB at any corpus size."""
     repeated = counted(texts, chosen_parts, lower=False).where("count > 1")
-    bit = F.shiftrightunsigned("key", 64 - FILTER_BITS)
-    groups = repeated.groupBy(F.shiftright(bit, 6).alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1L, int(shiftrightunsigned(key, {64 - FILTER_BITS}) & 63))")).alias("bits")).toArrow()
+    place = repeated.select(F.shiftright("key", 1).bitwiseAND(F.lit((1 << FILTER_BITS) - 1)).alias("bit"))
+    groups = place.groupBy(F.shiftright("bit", 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, int(bit & 63))")).alias("bits")).toArrow()
     bits = np.zeros(1 << (FILTER_BITS - 6), np.int64)
     bits[groups.column("at").to_numpy()] = groups.column("bits").to_numpy()
     return bits
