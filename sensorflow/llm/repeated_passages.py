@@ -10,7 +10,8 @@ document with a smaller id, or further up in the same document.
    fixed size passes on the strings of the others; what it passes by mistake is
    only compared in vain.
 3. Stretches of such strings meet by their part. Equal stretches are settled by
-   the smallest document id. The distinct ones are joined into one text whose
+   the smallest document id, on their hashes alone. Only where a part has several
+   different stretches are their bytes gathered, once each, and joined into one text whose
    Burrows-Wheeler transform is extended backward, breadth first: the intervals
    reached after n steps mark where neighbouring suffixes share n bytes. The
    search stops at 100 bytes, and suffixes not divided by then share a string.
@@ -76,52 +77,75 @@ def _bit(parts: np.ndarray) -> np.ndarray:
     return (parts >> np.uint64(1)).astype(np.int64) & ((1 << FILTER_BITS) - 1)
 
 
-def part_filter(texts: DataFrame) -> np.ndarray:
-    """Bits of all parts that occur more than once, 16 MB at any corpus size."""
-    repeated = counted(texts, chosen_parts, lower=False).where("count > 1")
-    place = repeated.select(F.shiftright("key", 1).bitwiseAND(F.lit((1 << FILTER_BITS) - 1)).alias("bit"))
+def part_filter(parts: DataFrame) -> np.ndarray:
+    """Bits of all hashes in the ``part`` column, 16 MB at any corpus size."""
+    place = parts.select(F.shiftright("part", 1).bitwiseAND(F.lit((1 << FILTER_BITS) - 1)).alias("bit"))
     groups = place.groupBy(F.shiftright("bit", 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, int(bit & 63))")).alias("bits")).toArrow()
     bits = np.zeros(1 << (FILTER_BITS - 6), np.int64)
     bits[groups.column("at").to_numpy()] = groups.column("bits").to_numpy()
     return bits
 
 
+def _runs(at: np.ndarray, *same: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last index of each run of consecutive positions that agree in the other arrays."""
+    if len(at) == 0:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    new = np.diff(at) != 1
+    for values in same:
+        new |= values[1:] != values[:-1]
+    first = np.flatnonzero(np.concatenate([[True], new]))
+    return first, np.append(first[1:], len(at)) - 1
+
+
+def _likely(least: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Starts of the strings whose least part is in the filter."""
+    bit = _bit(least)
+    return np.flatnonzero((least > 0) & (bits[bit >> 6] >> (bit & 63) & 1 == 1))
+
+
 def _stretches(batches: Iterator[pa.RecordBatch], passed) -> Iterator[pa.RecordBatch]:
     """Rows of two kinds: stretches of strings with a repeated part, and places repeated within their text (no part)."""
     for batch in batches:
         for block in text_blocks(batch.column("text")):
             _, least = least_parts(block)
-            bit = _bit(least)
-            likely = np.flatnonzero((least > 0) & (passed.value[bit >> 6] >> (bit & 63) & 1 == 1))
+            likely = _likely(least, passed.value)
             if len(likely) == 0:
                 continue
-            row = np.searchsorted(block.offsets, likely, "right") - 1
-            strings = SpanHash(block.data)(likely, likely + LENGTH) ^ mix(row.astype(np.uint64) + np.uint64(1))
-            again = seen_before(strings)
-            first = lambda at, *same: np.flatnonzero(np.concatenate([[True], (np.diff(at) != 1) | np.logical_or.reduce([x[1:] != x[:-1] for x in same])]))
-
+            row, hashed = np.searchsorted(block.offsets, likely, "right") - 1, SpanHash(block.data)
+            again = seen_before(hashed(likely, likely + LENGTH) ^ mix(row.astype(np.uint64) + np.uint64(1)))
             inside, own = likely[again], row[again]
-            begin = first(inside, own) if len(inside) else np.zeros(0, np.int64)
-            end = np.append(begin[1:], len(inside)) - 1
-            local = (own[begin], inside[begin], inside[end] + LENGTH) if len(inside) else (begin, begin, begin)
-
-            begin = first(likely, row, least[likely])
-            end = np.append(begin[1:], len(likely)) - 1
-            starts, ends = likely[begin], likely[end] + LENGTH
-            taken = np.concatenate([row[begin], local[0]])
-            text = block.data.tobytes()
-            pieces = [text[a:b] for a, b in zip(starts, ends, strict=True)] + [None] * len(local[0])
-            kinds = np.concatenate([np.zeros(len(begin), bool), np.ones(len(local[0]), bool)])
-            part = pa.array(np.concatenate([least[starts].view(np.int64), np.zeros(len(local[0]), np.int64)]), mask=kinds)
+            first, last = _runs(likely, row, least[likely])
+            first_again, last_again = _runs(inside, own)
+
+            begin = np.concatenate([likely[first], inside[first_again]])
+            end = np.concatenate([likely[last], inside[last_again]]) + LENGTH
+            taken = np.concatenate([row[first], own[first_again]])
+            local = np.arange(len(begin)) >= len(first)
             where = pa.array(taken + block.first_row)
-            offset = block.offsets[taken]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("document").take(where), batch.column("doc_id").take(where), part,
-                 pa.array(np.concatenate([starts, local[1]]) - offset), pa.array(np.concatenate([ends, local[2]]) - offset), pa.array(pieces, pa.binary())],
-                names=["document", "doc_id", "part", "begin", "end", "stretch"],
+                [batch.column("document").take(where), batch.column("doc_id").take(where),
+                 pa.array(least[begin].view(np.int64), mask=local), pa.array(hashed(begin, end).view(np.int64), mask=local),
+                 pa.array(begin - block.offsets[taken]), pa.array(end - block.offsets[taken])],
+                names=["document", "doc_id", "part", "key", "begin", "end"],
             )
 
 
+def _stretch_bytes(batches: Iterator[pa.RecordBatch], passed, compared) -> Iterator[pa.RecordBatch]:
+    """The bytes of the stretches to compare, once for each block of texts that has them."""
+    for batch in batches:
+        for block in text_blocks(batch.column("text")):
+            _, least = least_parts(block)
+            likely = _likely(least, passed.value)
+            first, last = _runs(likely, np.searchsorted(block.offsets, likely, "right"), least[likely])
+            wanted = np.isin(likely[first], _likely(least, compared.value), assume_unique=True)
+            begin, end = likely[first[wanted]], likely[last[wanted]] + LENGTH
+            keys, at = np.unique(SpanHash(block.data)(begin, end), return_index=True)
+            text = block.data.tobytes()
+            pieces = [text[a:b] for a, b in zip(begin[at], end[at], strict=True)]
+            columns = [pa.array(least[begin[at]].view(np.int64)), pa.array(keys.view(np.int64)), pa.array(pieces, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["part", "key", "stretch"])
+
+
 def suffix_order(text: np.ndarray) -> np.ndarray:
     """Start positions in the order of their first 128 bytes, by doubling the compared length."""
     padded = np.concatenate([text, np.zeros(8, np.uint8)]).astype(np.uint64)
@@ -244,19 +268,21 @@ def repeats(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "text")
     rows = documents.select(
         F.xxhash64(documents[doc_id], documents[text]).alias("document"), F.coalesce(documents[doc_id], F.lit(largest)).alias("doc_id"), documents[text].alias("text")
     )
-    passed = documents.sparkSession.sparkContext.broadcast(part_filter(rows.select("text")))
-    schema = "document long, doc_id long, part long, begin long, end long, stretch binary"
-    found = rows.mapInArrow(partial(_stretches, passed=passed), schema)
-    found = stored(found.withColumn("key", F.xxhash64("part", "stretch")), "stretches")
-
-    first = found.where("part is not null").groupBy("part", "key").agg(F.min("doc_id").alias("first"), F.any_value("stretch").alias("stretch"))
-    first = stored(first, "distinct-stretches")
-    several = first.groupBy("part").agg(F.count("*").alias("stretches")).where("stretches > 1").select("part")
-    compared = first.join(several, "part").repartition("part").sortWithinPartitions("part")
-    shared = stored(compared.select("part", "key", "first", "stretch").mapInArrow(_shared, "key long, from long, to long"), "shared-strings")
-
-    placed = found.select("document", "doc_id", "key", "begin", "end", "part").join(first.select("key", "first"), "key", "left")
-    whole = placed.where("part is null or doc_id > first").select("document", "begin", "end")
+    share = documents.sparkSession.sparkContext.broadcast
+    passed = share(part_filter(counted(rows.select("text"), chosen_parts, lower=False).where("count > 1").withColumnRenamed("key", "part")))
+    schema = "document long, doc_id long, part long, key long, begin long, end long"
+    found = stored(rows.mapInArrow(partial(_stretches, passed=passed), schema), "stretches")
+
+    first = stored(found.where("part is not null").groupBy("part", "key").agg(F.min("doc_id").alias("first")), "distinct-stretches")
+    compared = share(part_filter(first.groupBy("part").agg(F.count("*").alias("stretches")).where("stretches > 1")))
+    texts = rows.select("text").mapInArrow(partial(_stretch_bytes, passed=passed, compared=compared), "part long, key long, stretch binary")
+    texts = texts.dropDuplicates(["key"]).join(first.select("key", "first"), "key")
+    texts = texts.repartition("part").sortWithinPartitions("part").select("part", "key", "first", "stretch")
+    shared = stored(texts.mapInArrow(_shared, "key long, from long, to long"), "shared-strings")
+
+    local = found.where("part is null").select("document", "begin", "end")
+    placed = found.where("part is not null").join(first.select("key", "first"), "key")
+    whole = local.union(placed.where("doc_id > first").select("document", "begin", "end"))
     partly = placed.where("doc_id = first").join(shared, "key").select("document", (F.col("begin") + F.col("from")).alias("begin"), (F.col("begin") + F.col("to")).alias("end"))
     return whole.union(partly).groupBy("document").agg(F.collect_set(F.struct("begin", "end")).alias("places"))
 
