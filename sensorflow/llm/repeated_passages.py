@@ -39,7 +39,7 @@ LENGTH = 100
 SPREAD = 64  # parts per string, a power of 2
 PART = LENGTH - SPREAD + 1
 FILTER_BITS = 27
-JOINED_BYTES = 1 << 20
+JOINED_BYTES = 1 << 17
 
 
 def least_parts(block: Block) -> tuple[np.ndarray, np.ndarray]:
