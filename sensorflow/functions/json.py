@@ -18,8 +18,16 @@ INTEGER_TYPE_PATTERN = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
 
 def parse(text: Column | str) -> Column:
     """Text to a variant; NULL when it is not JSON. A repeated key keeps its last value
-    (``spark.sql.variant.allowDuplicateKeys``)."""
-    return F.try_parse_json(F.col(text) if isinstance(text, str) else text)
+    (``spark.sql.variant.allowDuplicateKeys``).
+
+    Spark's parser stops after the first value and ignores what follows. So the
+    text is parsed as the first item of an array whose second item is the text's
+    own digest: any trailing text breaks the array or moves the digest.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    digest = F.md5(text)
+    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
+    return F.when(F.try_variant_get(items, "$[1]", "string") == digest, F.try_variant_get(items, "$[0]", "variant"))
 
 
 def field(v: Column, path: str) -> Column:

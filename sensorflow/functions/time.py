@@ -58,12 +58,6 @@ def minutes_between(start: Column, end: Column) -> Column:
     return F.when(micros >= 0, F.floor(micros / 60000000)).otherwise(-F.floor(-micros / 60000000)).cast("bigint")
 
 
-def epoch_ms_to_ts(ms: Column) -> Column:
-    """Epoch milliseconds to a timestamp; NULL outside years 1-9999."""
-    in_range = ms.between(F.lit(MIN_EPOCH_MS), F.lit(MAX_EPOCH_MS))
-    return F.when(in_range, F.timestamp_millis(F.when(in_range, ms).cast("bigint")))
-
-
 def message_time_text(ts: Column) -> Column:
     """A timestamp as message text: ``YYYY-MM-DDTHH:MM:SS.sssZ`` in UTC."""
     return F.date_format(ts, MESSAGE_TIME_FORMAT)

@@ -63,8 +63,12 @@ DAILY_MEASURES = {
     "avg_humidity": ("avg", "avg_humidity"),
     "total_events": ("sum", "total_events"),
 }
-# Decimals each latest measure is displayed with.
-LATEST_DECIMALS = {"current_temperature": 2, "current_humidity": 1, "current_battery": 0}
+# Each latest measure's display column and its decimals.
+LATEST_DISPLAY = {
+    "current_temperature": ("temperature_text", 2),
+    "current_humidity": ("humidity_text", 1),
+    "current_battery": ("battery_text", 0),
+}
 
 
 def measure(spec: Column | tuple[str, str]) -> Column:
@@ -174,3 +178,11 @@ def display(value: Column, decimals: int) -> Column:
     """A number as text with fixed decimals, rounded half away from zero, with
     no grouping separator; NULL stays NULL. Adding 0.0 turns -0.0 into 0.0."""
     return F.when(value.isNotNull(), F.format_string(f"%.{decimals}f", F.round(value, decimals) + F.lit(0.0)))
+
+
+def latest_display(latest: DataFrame, by: str) -> DataFrame:
+    """Average latest values per ``by``, as text. Averages are taken on decimals:
+    a binary average of 0.1 and 0.2 lies just beside the half it is rounded on."""
+    exact = {name: F.avg(F.col(name).cast("decimal(24,12)")) for name in LATEST_DISPLAY}
+    means = explore(latest, {by: F.col(by)}, exact)
+    return means.select(by, *[display(F.col(name), decimals).alias(text) for name, (text, decimals) in LATEST_DISPLAY.items()])

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from sensorflow import schemas
 from sensorflow.functions.time import minutes_between, ts_lit
-from sensorflow.operators.joins import join_small
 
 DEVICE = ["device_mac", "device_type"]
 # Columns that order a device's readings, newest first.
@@ -25,6 +24,8 @@ NEWEST_FIRST = ["timestamp", "inserted_at", "raw_data"]
 # rows that agree on the three above but are not exact copies.
 TIE_BREAK = [c for c in schemas.RAW_COLUMNS if c not in NEWEST_FIRST + DEVICE]
 READING_ORDER = NEWEST_FIRST + TIE_BREAK
+# Groups that one device's readings are split into when they are joined.
+SALTS = 32
 # One hour in microseconds: the age a baseline reading must have for hour_ago.
 HOUR_MICROS = 3_600_000_000
 
@@ -88,22 +89,23 @@ def change_hour_ago(raw: DataFrame) -> DataFrame:
     """Newest temperature and its change from the device's newest reading at
     least one hour older than the newest one.
 
-    The newest rows (one per device) are joined back to the readings; the
-    baseline is then a per-device max_by, a two-phase aggregate, so no device's
-    history is ever sorted in one task.
+    The newest rows (one per device) are joined back to the readings. One hub
+    may send a third of all readings, so each device's readings are dealt over
+    ``SALTS`` groups by their hash, and the baseline is the newest of the groups'.
     """
     newest = latest_rows(raw).select(
         *DEVICE, F.col("timestamp").alias("last_updated"), F.col("temperature").alias("current_temperature")
     )
-    cutoffs = newest.select(*DEVICE, (F.unix_micros("last_updated") - HOUR_MICROS).alias("_cutoff"))
-    older = join_small(raw.select(*DEVICE, *READING_ORDER), cutoffs, DEVICE)
-    baseline = (
-        older.where(F.unix_micros("timestamp") <= F.col("_cutoff"))
-        .groupBy(*DEVICE)
-        .agg(
-            F.max_by("temperature", F.struct(*READING_ORDER)).alias("baseline_temperature")
-        )
+    cutoffs = newest.select(
+        *DEVICE,
+        (F.unix_micros("last_updated") - HOUR_MICROS).alias("_cutoff"),
+        F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt"),
     )
+    salt = F.pmod(F.xxhash64(*READING_ORDER), F.lit(SALTS)).cast("int").alias("_salt")
+    older = raw.select(*DEVICE, *READING_ORDER, salt).join(cutoffs, [*DEVICE, "_salt"])
+    older = older.where(F.unix_micros("timestamp") <= F.col("_cutoff"))
+    per_group = older.groupBy(*DEVICE, "_salt").agg(F.max(F.struct(*READING_ORDER)).alias("reading"))
+    baseline = per_group.groupBy(*DEVICE).agg(F.max("reading")["temperature"].alias("baseline_temperature"))
     return newest.join(baseline, DEVICE, "left").select(
         *DEVICE,
         "last_updated",

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from sensorflow import schemas
 from sensorflow.functions.time import day_of, hour_of, minutes_between, ts_lit
-from sensorflow.operators.joins import filter_by_small_keys
 
 DEVICE = ["device_mac", "device_type"]
 
@@ -76,22 +75,13 @@ def high_water_mark(hourly: DataFrame) -> Column:
     return hourly.select(F.max("hour_timestamp")).scalar()
 
 
-def hourly_append(raw: DataFrame, hourly: DataFrame | None, as_of: datetime | str) -> DataFrame:
-    """The incremental run exactly as the original model is written.
+def appended_rows(raw: DataFrame, hourly: DataFrame, as_of: datetime | str) -> DataFrame:
+    """The rows that the incremental run, exactly as its model is written, appends to ``hourly``.
 
     Its filter lacks parentheses, so it reads ``temperature IS NOT NULL OR
     (humidity IS NOT NULL AND timestamp > mark)``: every temperature reading of
     any age is aggregated again and appended next to the rows already stored.
-    The result is the stored rows plus the new ones; nothing is merged. With no
-    target table it is the full rebuild.
     """
-    if hourly is None:
-        return hourly_stats(raw, as_of)
-    return hourly.select(*schemas.HOURLY_COLUMNS).unionByName(appended_rows(raw, hourly, as_of))
-
-
-def appended_rows(raw: DataFrame, hourly: DataFrame, as_of: datetime | str) -> DataFrame:
-    """The rows the literal incremental run appends to ``hourly``."""
     mark = high_water_mark(hourly)
     selected = raw.where(
         F.col("temperature").isNotNull() | (F.col("humidity").isNotNull() & (F.col("timestamp") > mark))
@@ -99,34 +89,6 @@ def appended_rows(raw: DataFrame, hourly: DataFrame, as_of: datetime | str) -> D
     return aggregate_hours(selected, as_of)
 
 
-def touched_days(new_rows: DataFrame, time_col: str = "timestamp") -> DataFrame:
-    """The distinct UTC dates that newly landed rows fall on, as column ``day``."""
-    return new_rows.select(day_of(time_col).alias("day")).where(F.col("day").isNotNull()).distinct()
-
-
-def recompute_days(raw: DataFrame, days: DataFrame, as_of: datetime | str) -> DataFrame:
-    """Hourly rows, for all devices, of the given days, from all raw readings."""
-    on_days = filter_by_small_keys(raw.withColumn("day", day_of("timestamp")), days, ["day"], "left_semi")
-    return hourly_stats(on_days.drop("day"), as_of)
-
-
-def hourly_refresh(
-    raw: DataFrame, hourly: DataFrame, new_rows: DataFrame, as_of: datetime | str
-) -> DataFrame:
-    """The incremental run as documented: the days that new rows touch are
-    recomputed for all devices from all raw rows; other days stay as stored.
-
-    Unlike a high-water mark this loses no late row, and running it twice with
-    the same inputs gives the same rows. ``raw`` must already include
-    ``new_rows``.
-    """
-    days = touched_days(new_rows)
-    kept = filter_by_small_keys(
-        hourly.select(*schemas.HOURLY_COLUMNS).withColumn("day", day_of("hour_timestamp")), days, ["day"], "left_anti"
-    ).drop("day")
-    return kept.unionByName(recompute_days(raw, days, as_of))
-
-
 def daily_stats(hourly: DataFrame, as_of: datetime | str) -> DataFrame:
     """Daily statistics per device from hourly rows, every stored row counting
     (an hour appended twice weighs twice)."""

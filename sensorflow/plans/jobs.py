@@ -11,12 +11,13 @@ the run the sample tables were captured for.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflow import schemas
+from sensorflow.functions.time import ts_lit, utc
 from sensorflow.operators import explores as X
 from sensorflow.operators import latest as L
 from sensorflow.operators import reports as R
@@ -88,7 +89,7 @@ def hourly_refresh(spark: SparkSession, root: str, as_of=BATCH_AS_OF) -> DataFra
     tables = Tables.create(spark, new_workspace(spark, "hourly-refresh"))
     tables.seed(_raw(spark, root), _stored_hourly(spark, root))
     batch = T.read_input(spark, root, "sensor_raw_batch")
-    land_batch(tables, batch)
+    land_batch(tables, batch, "batch")
     refresh_hourly(tables, batch, as_of)
     return tables.hourly()
 
@@ -99,7 +100,7 @@ def scheduled_refresh(spark: SparkSession, root: str, as_of=BATCH_AS_OF) -> Data
 
     tables = Tables.create(spark, new_workspace(spark, "scheduled"))
     tables.seed(_raw(spark, root), _stored_hourly(spark, root))
-    run_refresh(tables, T.read_input(spark, root, "sensor_raw_batch"), as_of)
+    run_refresh(tables, T.read_input(spark, root, "sensor_raw_batch"), as_of, "batch")
     return tables.daily()
 
 
@@ -109,12 +110,9 @@ def late_batch_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def raw_day_range(spark: SparkSession, root: str, start="2025-06-10", end="2025-06-13") -> DataFrame:
-    """Raw readings of a half-open event-time range, read from a day-partitioned copy
-    so only the range's folders are scanned."""
-    configure(spark)
-    path = new_workspace(spark, "raw") + "/raw"
-    T.append_table(_raw(spark, root), path, "raw")
-    return T.read_table(spark, path, "raw", start, end)
+    """Raw readings of a half-open event-time range; the range reaches the scan."""
+    raw = _raw(spark, root)
+    return raw.where((F.col("timestamp") >= ts_lit(start)) & (F.col("timestamp") < ts_lit(end)))
 
 
 def table_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -168,13 +166,7 @@ def drill_latest_by_mac(spark: SparkSession, root: str, device_type="ThermoMeter
 
 
 def latest_display_by_type(spark: SparkSession, root: str, as_of=ROLLUP_AS_OF) -> DataFrame:
-    means = X.explore(_latest(spark, root, as_of), {"device_type": F.col("device_type")}, X.LATEST_MEASURES)
-    return means.select(
-        "device_type",
-        X.display(F.col("current_temperature"), 2).alias("temperature_text"),
-        X.display(F.col("current_humidity"), 1).alias("humidity_text"),
-        X.display(F.col("current_battery"), 0).alias("battery_text"),
-    )
+    return X.latest_display(_latest(spark, root, as_of), "device_type")
 
 
 def current_temperature_tile(spark: SparkSession, root: str, as_of=ROLLUP_AS_OF) -> DataFrame:
@@ -269,12 +261,11 @@ def explore_daily_by_month(spark: SparkSession, root: str) -> DataFrame:
 def drill_hourly_by_mac_hour(
     spark: SparkSession, root: str, device_type="ThermoMeter", day="2025-06-15"
 ) -> DataFrame:
-    hourly = _stored_hourly(spark, root).withColumn("hour_date", X.timeframe("hour_timestamp", "date"))
-    from datetime import date
-
+    start = utc(day)
+    hourly = _stored_hourly(spark, root)
     return X.drill(
-        hourly,
-        {"device_type": device_type, "hour_date": date.fromisoformat(day)},
+        hourly.where((F.col("hour_timestamp") >= ts_lit(start)) & (F.col("hour_timestamp") < ts_lit(start + timedelta(days=1)))),
+        {"device_type": device_type},
         {"device_mac": F.col("device_mac"), "hour_timestamp": F.col("hour_timestamp")},
         X.pick(X.HOURLY_MEASURES, "avg_temperature", "avg_humidity"),
     )
@@ -467,14 +458,12 @@ def message_round_trip(spark: SparkSession, root: str) -> DataFrame:
 
 
 def retained_messages(spark: SparkSession, root: str, as_of=MESSAGES_AS_OF, retention="24 hours") -> DataFrame:
-    from sensorflow.functions.time import ts_lit
     from sensorflow.operators import messages as M
 
     return M.retained(_stored_messages(spark, root), ts_lit(as_of), retention).select("value", "published_at")
 
 
 def retained_dead_letters(spark: SparkSession, root: str, as_of=DEAD_LETTERS_AS_OF, retention="7 days") -> DataFrame:
-    from sensorflow.functions.time import ts_lit
     from sensorflow.operators import messages as M
 
     kept = M.retained(_stored_messages(spark, root), ts_lit(as_of), retention)

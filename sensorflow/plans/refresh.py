@@ -18,19 +18,12 @@ from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from sensorflow import schemas
-from sensorflow.functions.time import day_of
 from sensorflow.operators import latest as L
 from sensorflow.operators import rollups
-from sensorflow.operators.joins import filter_by_small_keys
 from sensorflow.session import configure
 from sensorflow.sources import tables as T
 
-# Most distinct days one refresh may touch; the day list reaches the driver.
-MAX_TOUCHED_DAYS = 100_000
-
 
 @dataclass
 class Tables:
@@ -65,55 +58,30 @@ class Tables:
             T.replace_table(hourly, self.path("hourly"), "hourly")
 
 
-def land_batch(tables: Tables, batch: DataFrame, load_id: str = "batch") -> None:
+def land_batch(tables: Tables, batch: DataFrame, load_id: str) -> None:
     """Append newly landed readings to the raw table, once per ``load_id``."""
     T.append_table(batch, tables.path("raw"), "raw", load_id=load_id)
 
 
-def touched_day_list(batch: DataFrame) -> list[date]:
-    return T.days_in(batch, "timestamp", MAX_TOUCHED_DAYS)
-
-
 def refresh_hourly(tables: Tables, batch: DataFrame, as_of: datetime | str) -> list[date]:
     """Replace the hourly day partitions that ``batch`` touches; returns those days.
 
     Days are recomputed from the raw table, which must already hold the batch.
     """
-    spark = tables.spark
-    days = touched_day_list(batch)
-    if not days:
-        return days
-    day_df = spark.createDataFrame([(d,) for d in days], "day date")
-    raw = tables.raw().withColumn("day", day_of("timestamp"))
-    fresh = rollups.hourly_stats(filter_by_small_keys(raw, day_df, ["day"], "left_semi").drop("day"), as_of)
-    fresh = fresh.checkpoint(eager=True)
-    written = {r["d"] for r in fresh.select(day_of("hour_timestamp").alias("d")).distinct().collect()}
-    stored = tables.hourly()
-    emptied = [d for d in days if d not in written]
-    if emptied and stored.where(day_of("hour_timestamp").isin(emptied)).limit(1).count() > 0:
-        # A touched day lost all its climate readings: a dynamic overwrite
-        # cannot empty a partition, so the whole table is rewritten from a
-        # checkpointed copy (it is read and overwritten in one job).
-        kept = filter_by_small_keys(
-            stored.withColumn("day", day_of("hour_timestamp")), day_df, ["day"], "left_anti"
-        ).drop("day")
-        whole = kept.unionByName(fresh).checkpoint(eager=True)
-        T.replace_table(whole, tables.path("hourly"), "hourly")
-    else:
-        T.replace_days(fresh, tables.path("hourly"), "hourly")
+    days = T.days_in(batch, "timestamp")
+    if days:
+        raw = T.read_table(tables.spark, tables.path("raw"), "raw", days=days)
+        fresh = rollups.hourly_stats(raw, as_of).checkpoint(eager=True)
+        T.replace_days(fresh, tables.path("hourly"), "hourly", days)
     return days
 
 
 def refresh_daily(tables: Tables, days: list[date], as_of: datetime | str) -> None:
     """Rebuild the daily rows of ``days`` (all devices) from the hourly table."""
-    if not days:
-        return
-    spark = tables.spark
-    day_df = spark.createDataFrame([(d,) for d in days], "date date")
-    hourly = tables.hourly().withColumn("date", day_of("hour_timestamp"))
-    on_days = filter_by_small_keys(hourly, day_df, ["date"], "left_semi").drop("date")
-    fresh = rollups.daily_stats(on_days, as_of).checkpoint(eager=True)
-    T.replace_days(fresh, tables.path("daily"), "daily")
+    if days:
+        hourly = T.read_table(tables.spark, tables.path("hourly"), "hourly", days=days)
+        fresh = rollups.daily_stats(hourly, as_of).checkpoint(eager=True)
+        T.replace_days(fresh, tables.path("daily"), "daily", days)
 
 
 def rebuild_daily(tables: Tables, as_of: datetime | str) -> None:
@@ -125,7 +93,7 @@ def rebuild_latest(tables: Tables, as_of: datetime | str) -> None:
     T.replace_table(L.device_latest(tables.raw(), as_of), tables.path("latest"), "latest")
 
 
-def run_refresh(tables: Tables, batch: DataFrame, as_of: datetime | str, load_id: str = "batch") -> None:
+def run_refresh(tables: Tables, batch: DataFrame, as_of: datetime | str, load_id: str) -> None:
     """One scheduled run at one ``as_of``."""
     land_batch(tables, batch, load_id)
     refresh_hourly(tables, batch, as_of)

@@ -16,7 +16,7 @@ events AS (
     WHERE json_type(json_body) = 'OBJECT'
 )
 SELECT
-    MIN(request_id) AS first_request_id,
+    FIRST(request_id ORDER BY received_at, request_id) AS first_request_id,
     COUNT(*) AS deliveries,
     MIN(received_at) AS first_received_at,
     MAX(received_at) AS last_received_at

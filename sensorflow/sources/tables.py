@@ -24,6 +24,9 @@ LAYOUTS = {
     "latest": (schemas.LATEST, None, None),
 }
 
+# The column with a row's number of readings, by aggregated table.
+EVENT_COUNTS = {"hourly": "event_count", "daily": "total_events"}
+
 
 def read_source(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a Parquet input with an explicit schema where one is known."""
@@ -74,13 +77,14 @@ def _clustered(df: DataFrame, day_col: str | None, kind: str) -> DataFrame:
     """Lay rows out by day and device so Parquet statistics skip row groups.
 
     Aggregated tables hold at most one row per device and hour, so they are
-    range-partitioned on (day, device). Raw readings are not shuffled: one
-    device may send a large share of all rows, and a range partition cannot
-    split a single key, so each task sorts and writes its own rows instead.
+    range-partitioned on (day, device). Raw readings are rebalanced by day:
+    Spark gathers small days into few files and splits large ones over several
+    tasks, however the input was cut. Devices are only sorted within a task,
+    because one device may send a large share of all rows.
     """
     keys = ([day_col] if day_col else []) + ["device_mac", "device_type"]
     if kind == "raw":
-        return df.sortWithinPartitions(*keys)
+        return df.hint("rebalance", day_col).sortWithinPartitions(*keys)
     return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
 
 
@@ -104,7 +108,9 @@ def write_table(df: DataFrame, path: str, kind: str, mode: str = "append", load_
         out = with_day(out, time_col, day_col)
     partitions = [day_col] if day_col else []
     if kind == "raw":
-        out = out.withColumn("load_id", F.lit(load_id or "initial"))
+        if not load_id:
+            raise ValueError("name the load: two loads with the same name replace each other")
+        out = out.withColumn("load_id", F.lit(load_id))
         partitions.append("load_id")
         if mode == "append":
             mode = "days"
@@ -128,9 +134,18 @@ def replace_table(df: DataFrame, path: str, kind: str) -> None:
     write_table(df, path, kind, "overwrite")
 
 
-def replace_days(df: DataFrame, path: str, kind: str) -> None:
-    """Overwrite the day partitions that ``df`` holds rows for, for all devices."""
-    write_table(df, path, kind, "days")
+def replace_days(df: DataFrame, path: str, kind: str, days: list[date]) -> None:
+    """Overwrite the partitions of ``days`` in the hourly or daily table, for all devices.
+
+    A partition cannot be overwritten with nothing. A day without rows gets one
+    row that counts no events, which :func:`read_table` leaves out.
+    """
+    _, time_col, day_col = LAYOUTS[kind]
+    day = F.col("date") if day_col is None else day_of(time_col)
+    listed = df.sparkSession.createDataFrame([(d,) for d in days], "day date")
+    empty = listed.join(df.select(day.alias("day")).distinct(), "day", "left_anti")
+    empty = empty.select(F.col("day").alias(time_col), F.lit(0).alias(EVENT_COUNTS[kind]))
+    write_table(df.unionByName(empty, allowMissingColumns=True), path, kind, "days")
 
 
 def table_schema(kind: str) -> StructType:
@@ -149,8 +164,9 @@ def read_table(
     kind: str,
     start: str | datetime | None = None,
     end: str | datetime | None = None,
+    days: list[date] | None = None,
 ) -> DataFrame:
-    """Scan one table, optionally for the half-open time range [start, end).
+    """Scan one table, optionally for the half-open time range [start, end) or for some UTC days.
 
     The range is applied to the time column and, so that whole folders are
     skipped, to the day partition as well.
@@ -160,6 +176,10 @@ def read_table(
     cond = time_range(df, kind, start, end)
     if cond is not None:
         df = df.where(cond)
+    if days is not None:
+        df = df.where(F.col(day_col or "date").isin(days))
+    if kind in EVENT_COUNTS:
+        df = df.where(~F.col(EVENT_COUNTS[kind]).eqNullSafe(0))
     return df.select(*schema.fieldNames())
 
 
@@ -179,9 +199,7 @@ def time_range(df: DataFrame, kind: str, start, end) -> Column | None:
     return cond
 
 
-def days_in(df: DataFrame, time_col: str, limit: int = 100_000) -> list[date]:
+def days_in(df: DataFrame, time_col: str) -> list[date]:
     """The distinct UTC dates of ``time_col``: a short list, bounded by the calendar."""
-    rows = df.select(day_of(time_col).alias("d")).distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} distinct days in the new rows")
+    rows = df.select(day_of(time_col).alias("d")).distinct().collect()
     return sorted(r["d"] for r in rows if r["d"] is not None)
