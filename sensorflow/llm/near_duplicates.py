@@ -186,12 +186,15 @@ def groups(documents: DataFrame, *, text: str = "text", doc_id: str = "doc_id",
     side = lambda rows, name: (
         rows.select("bucket", F.col("node").alias(name), F.col("component").alias(f"component_{name}"), (F.col("component") == F.col("largest")).alias(f"largest_{name}"))
         .join(_side(classes, name), name)
+        .join(classes.select(F.col("set_key").alias(name), F.col("buckets").alias(f"buckets_{name}")), name)
         .join(sets.toDF(name, f"set_{name}"), name)
     )
     once = F.col("largest_b") | (F.col("a") < F.col("b"))
     # The full comparison is part of the join's condition, so that pairs which
-    # are not links never become rows.
-    linked = (F.col("component_a") != F.col("component_b")) & once & _possible() & _similar()
+    # are not links never become rows. Similar classes share many buckets, but are
+    # compared in the first of them alone.
+    first_shared = F.get(F.array_intersect("buckets_a", "buckets_b"), F.lit(0)) == F.col("bucket")
+    linked = (F.col("component_a") != F.col("component_b")) & once & _possible() & first_shared & _similar()
     left, right = side(placed.where("component != largest"), "a"), side(placed, "b")
     more = left.join(right.withColumnRenamed("bucket", "bucket_b"), (F.col("bucket") == F.col("bucket_b")) & linked).select("a", "b")
     found = components(links.union(more)).withColumnRenamed("node", "set_key")
