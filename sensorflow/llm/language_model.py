@@ -7,9 +7,14 @@ Context-tree weighting mixes the estimates of all depths: a context's weight is
 the share that its own estimate has in the evidence, against the product of the
 longer contexts below it.
 
-Counts of all six-byte sequences of the training texts are gathered by Spark.
-The tree keeps the ``contexts`` most frequent contexts, which bounds the model,
-not the texts it learns from. The text ends with a byte of its own.
+The tree holds every context of the training texts. It is a table of all six-byte
+sequences, each a context of five bytes and the byte after it, dealt out by the
+three bytes of the context nearest to that byte. A task has whole subtrees, then,
+and only contexts of up to two bytes, whose number is bounded, are mixed on the
+driver. Sequences of the texts to score are in the table too, with the training
+count 0 if they are new, so each gets its probability there. Texts take those of
+frequent sequences from a broadcast and those of all others by a join. The text
+ends with a byte of its own.
 
 Odd inputs: NULL texts count as empty and score the end of the text only.
 Repeated rows are scored once each. With no training text every byte has
@@ -31,12 +36,14 @@ from sensorflow.llm.store import stored
 from sensorflow.llm.text import Block, SpanHash, find_words, row_sums, text_blocks
 
 DEPTH = 5
-CONTEXTS = 30_000
+TOP = 2  # contexts of up to so many bytes are mixed on the driver
+FREQUENT_SEQUENCES = 1 << 21
 FREQUENT_WORDS = 200_000
 SMOOTHING = 0.1
 END_WORD = 1
 END_BYTE = 0
 _GATHERED = 1 << 22
+_MIXED = 1 << 18
 
 
 def sequences(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -101,142 +108,210 @@ def word_keys(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return keys, bounds
 
 
+def _task_counts(texts: DataFrame, parts, lower: bool = True) -> DataFrame:
+    return texts.mapInArrow(partial(_count, parts=lambda block: parts(block)[0], lower=lower), "key long, count long")
+
+
 def counted(texts: DataFrame, parts, *, lower: bool = True) -> DataFrame:
     """``key`` and ``count`` over all texts, in lower case if asked."""
-    return texts.mapInArrow(partial(_count, parts=lambda block: parts(block)[0], lower=lower), "key long, count long").groupBy("key").agg(F.sum("count").alias("count"))
+    return _task_counts(texts, parts, lower).groupBy("key").agg(F.sum("count").alias("count"))
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
     """Logarithm of the gamma function for x >= 0.5, by Stirling's series after a shift."""
-    shift = np.zeros_like(x)
+    shift = np.zeros(x.shape)
     for k in range(6):
         shift += np.log(x + k)
     x = x + 6
     return (x - 0.5) * np.log(x) - x + 0.5 * np.log(2 * np.pi) + 1 / (12 * x) - 1 / (360 * x**3) - shift
 
 
-def _decisions(counts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each ``width`` byte values, which share their first bits: log evidence of the next bits seen, and the estimate that the next is 1."""
-    halves = counts.reshape(len(counts), -1, 2, width // 2).sum(3, dtype=np.float64)
-    zeros, ones = halves[:, :, 0], halves[:, :, 1]
-    evidence = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - np.log(np.pi) - _log_gamma(zeros + ones + 1)
-    return evidence, (ones + 0.5) / (zeros + ones + 1)
-
-
 @dataclass
-class ContextTree:
-    """Log10 probabilities of the next byte after each kept context."""
+class Subtrees:
+    """Contexts of neighbouring depths with the bytes that follow them, from the shallowest depth to the deepest."""
 
-    keys: list[np.ndarray]  # by depth, ascending
-    places: list[np.ndarray]  # the row of each key in `table`
-    table: np.ndarray  # contexts x 256
+    values: list[np.ndarray]  # by depth: context and next byte as one number, ascending
+    counts: list[np.ndarray]
+    parents: list[np.ndarray]  # by depth: the place of each value, without its earliest byte, one depth above
 
     @classmethod
-    def fit(cls, depths: np.ndarray, contexts: np.ndarray, place: np.ndarray, byte: np.ndarray, count: np.ndarray) -> ContextTree:
-        """``place`` is the row of each (context, byte, count); contexts are sorted by depth, the empty one first."""
-        if len(depths) == 0:
-            depths, contexts = np.zeros(1, np.int64), np.zeros(1, np.int64)
-        total = len(depths)
-        counts = np.zeros((total, 256), np.float32)
-        counts[place, byte] = count
-        keys, places = [], []
-        for depth in range(DEPTH + 1):
-            own = np.flatnonzero(depths == depth)
-            order = np.argsort(contexts[own])
-            keys.append(contexts[own][order])
-            places.append(own[order])
-        parents = np.zeros(total, np.int64)
-        for depth in range(1, DEPTH + 1):
-            own = places[depth]
-            parents[own] = places[depth - 1][np.searchsorted(keys[depth - 1], contexts[own] & ((1 << (8 * (depth - 1))) - 1))]
-
-        # What follows a context where no longer context is kept counts as one more context below it.
-        others = counts.copy()
-        np.subtract.at(others, parents[1:], counts[1:])
-        inner = np.zeros(total, bool)
-        inner[parents[1:]] = True
-
-        tree = cls(keys, places, np.zeros((total, 256), np.float32))
-        for level in range(8):  # the decisions after `level` known bits
-            width = 256 >> level
-            for first in range(0, 256, 16 * width):  # up to 16 decisions at a time, which bounds memory
-                part = slice(first, first + 16 * width)
-                one = tree._mixed(_decisions(counts[:, part], width), _decisions(others[:, part], width), parents, inner)
-                both = np.log10(np.stack([1 - one, one], 2)).reshape(total, -1)
-                tree.table[:, part] += np.repeat(both, width // 2, axis=1)
+    def of(cls, values: np.ndarray, counts: np.ndarray, deepest: int, shallowest: int) -> Subtrees:
+        """``values`` are different and ascending, with contexts of the deepest depth."""
+        tree = cls([values], [counts.astype(np.float64)], [])
+        for depth in range(deepest - 1, shallowest - 1, -1):
+            shorter, parents = np.unique(tree.values[0] & _bytes(depth + 1), return_inverse=True)
+            tree.counts.insert(0, np.bincount(parents, tree.counts[0], len(shorter)))
+            tree.values.insert(0, shorter)
+            tree.parents.insert(0, parents)
         return tree
 
-    def _mixed(self, own: tuple[np.ndarray, np.ndarray], others: tuple[np.ndarray, np.ndarray], parents: np.ndarray, inner: np.ndarray) -> np.ndarray:
-        """The probability of a 1 after each context, mixed over all depths."""
-        (evidence, estimate), (below, other_estimate) = own, others
-        own_share = np.ones_like(evidence)
-        for depth in range(DEPTH, -1, -1):
-            here = self.places[depth]
-            deeper = here[inner[here]]
-            # The weighted evidence is half the own estimate's and half the product of those below.
-            mixed = np.logaddexp(evidence[deeper], below[deeper]) - np.log(2)
-            own_share[deeper] = np.exp(evidence[deeper] - np.log(2) - mixed)
-            evidence[deeper] = mixed
+
+def _bytes(number: int) -> int:
+    return (1 << (8 * number)) - 1
+
+
+class Decisions:
+    """The decisions on one bit of the next byte: one for each context and each beginning of the byte after it."""
+
+    def __init__(self, tree: Subtrees, level: int, below: np.ndarray | None = None):
+        """``below`` is the log evidence of the contexts under the deepest ones, by decision; without it these are leaves."""
+        self.names, self.number, self.parents, self.share, self.estimate = [], [], [], [], []
+        first = []
+        for values in tree.values:
+            names = values >> (8 - level)
+            new = np.concatenate([[True], names[1:] != names[:-1]])[: len(names)]
+            first.append(np.flatnonzero(new))
+            self.names.append(names[new])
+            self.number.append(np.cumsum(new) - 1)
+        for depth in range(len(tree.values) - 1, -1, -1):
+            size, number, counts = len(first[depth]), self.number[depth], tree.counts[depth]
+            total, ones = np.bincount(number, counts, size), np.bincount(number, counts * (tree.values[depth] >> (7 - level) & 1), size)
+            evidence = _log_gamma(total - ones + 0.5) + _log_gamma(ones + 0.5) - np.log(np.pi) - _log_gamma(total + 1)
+            share = np.ones(size)
+            if below is not None:
+                # The weighted evidence is half the own estimate's and half the product of those below.
+                mixed = np.logaddexp(evidence, below) - np.log(2)
+                share, evidence = np.exp(evidence - np.log(2) - mixed), mixed
+            self.share.insert(0, share)
+            self.estimate.insert(0, (ones + 0.5) / (total + 1))
+            self.evidence = evidence  # in the end, of the shallowest depth
+            if depth:
+                parents = self.number[depth - 1][tree.parents[depth - 1][first[depth]]]
+                self.parents.insert(0, parents)
+                below = np.bincount(parents, evidence, len(first[depth - 1]))
+
+    def chances(self, chance: np.ndarray | float = 0.0, left: np.ndarray | float = 1.0) -> tuple[np.ndarray, np.ndarray]:
+        """For the deepest decisions: the probability of a 1 as far as mixed, and the share left to longer contexts.
+
+        Going down, each context's estimate takes its share of what the shorter ones leave.
+        """
+        for depth, (share, estimate) in enumerate(zip(self.share, self.estimate, strict=True)):
             if depth:
-                np.add.at(below, parents[here], evidence[here])
-        # Going down, each context's estimate takes its share of what the shorter ones leave.
-        left, chance = np.ones_like(estimate), own_share * estimate
-        for depth in range(1, DEPTH + 1):
-            here = self.places[depth]
-            left[here] = (left * (1 - own_share))[parents[here]]
-            chance[here] = chance[parents[here]] + left[here] * chance[here]
-        return np.clip(chance + left * (1 - own_share) * other_estimate, 1e-9, 1 - 1e-9)
-
-    def score(self, sequence: np.ndarray) -> np.ndarray:
-        """Log10 probability of each sequence's last byte after the longest kept context."""
-        place = np.full(len(sequence), self.places[0][0])
-        rest = np.arange(len(sequence))
-        for depth in range(1, DEPTH + 1):
-            if len(self.keys[depth]) == 0:
-                break
-            wanted = (sequence[rest] >> 8) & ((1 << (8 * depth)) - 1)
-            at = np.minimum(np.searchsorted(self.keys[depth], wanted), len(self.keys[depth]) - 1)
-            found = self.keys[depth][at] == wanted
-            rest = rest[found]
-            place[rest] = self.places[depth][at[found]]
-        return self.table[place, sequence & 255]
-
-
-def fit_tree(texts: DataFrame, contexts: int = CONTEXTS) -> ContextTree:
-    """The context tree of all texts, with the most frequent contexts."""
-    grams = stored(counted(texts, sequences), "byte-sequences")
-    context = lambda depth: F.struct(F.lit(depth).alias("depth"), F.shiftright("key", 8).bitwiseAND(F.lit((1 << (8 * depth)) - 1)).alias("context"))
-    everywhere = grams.select(F.explode(F.array(*[context(d) for d in range(DEPTH + 1)])).alias("at"), F.col("key").bitwiseAND(F.lit(255)).alias("byte"), "count")
-    # A context is never more frequent than its shorter ones, so the most frequent form a tree.
-    sums = everywhere.groupBy("at").agg(F.sum("count").alias("count"))
-    kept = sums.orderBy(F.desc("count"), "at.depth", "at.context").limit(contexts).select("at.*").toPandas().sort_values(["depth", "context"], ignore_index=True)
-    rows = texts.sparkSession.createDataFrame(kept.assign(place=range(len(kept))), "depth int, context long, place int")
-    rows = F.broadcast(rows.select(F.struct("depth", "context").alias("at"), "place"))
-    found = everywhere.join(rows, "at").groupBy("place", "byte").agg(F.sum("count").alias("count")).toArrow()
-    place, byte, count = (found.column(name).to_numpy() for name in ("place", "byte", "count"))
-    return ContextTree.fit(kept["depth"].to_numpy(), kept["context"].to_numpy(), place, byte, count)
-
-
-def _score(batches: Iterator[pa.RecordBatch], tree, frequent, total: float) -> Iterator[pa.RecordBatch]:
-    tree, (known, logs) = tree.value, frequent.value
+                chance, left = chance[self.parents[depth - 1]], left[self.parents[depth - 1]]
+            chance, left = chance + left * share * estimate, left * (1 - share)
+        return chance, left
+
+
+def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[Subtrees]:
+    """Whole subtrees under the top, from sequences sorted by ``subtree``."""
+
+    def tree(rows: pa.Table) -> Subtrees:
+        keys = rows.column("key").to_numpy()
+        order = np.argsort(keys)
+        return Subtrees.of(keys[order], rows.column("count").to_numpy()[order], DEPTH, TOP + 1)
+
+    held, size, enough = [], 0, _MIXED
+    for batch in batches:
+        held.append(batch)
+        size += batch.num_rows
+        if size > enough:
+            rows = pa.Table.from_batches(held)
+            subtree = rows.column("subtree").to_numpy()
+            cut = int(np.searchsorted(subtree, subtree[-1]))
+            if cut:
+                yield tree(rows.slice(0, cut))
+            held = rows.slice(cut).to_batches()
+            size -= cut
+            enough = max(_MIXED, 2 * size)
+    if size:
+        yield tree(pa.Table.from_batches(held))
+
+
+def _named(names: np.ndarray, level: int) -> np.ndarray:
+    """Decisions of the top's deepest contexts as numbers that differ between levels too."""
+    return names | level << 32
+
+
+def _subtree_evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The log evidence of subtrees, for the decisions of the contexts above them."""
+    for tree in _subtrees(batches):
+        for level in range(8):
+            decisions = Decisions(tree, level)
+            above, place = np.unique(decisions.names[0] & (_bytes(TOP + 1) >> (8 - level)), return_inverse=True)
+            sums = np.bincount(place, decisions.evidence, len(above))
+            yield pa.RecordBatch.from_arrays([pa.array(_named(above, level)), pa.array(sums)], names=["decision", "evidence"])
+
+
+def _sequence_scores(batches: Iterator[pa.RecordBatch], top) -> Iterator[pa.RecordBatch]:
+    names, chances, left = top.value
+    for tree in _subtrees(batches):
+        score = np.zeros(len(tree.values[-1]))
+        for level in range(8):
+            decisions = Decisions(tree, level)
+            above = np.searchsorted(names, _named(decisions.names[0] & (_bytes(TOP + 1) >> (8 - level)), level))
+            one = decisions.chances(chances[above], left[above])[0][decisions.number[-1]]
+            score += np.log10(np.clip(np.where(tree.values[-1] >> (7 - level) & 1, one, 1 - one), 1e-15, 1))
+        yield pa.RecordBatch.from_arrays([pa.array(tree.values[-1]), pa.array(score)], names=["key", "score"])
+
+
+def sequence_scores(learned: DataFrame, others: DataFrame) -> DataFrame:
+    """``key``, ``seen`` and ``score`` of all sequences in both tables' texts.
+
+    The score is the log10 probability of the last byte after the others, by the
+    context tree of the ``learned`` texts. ``seen`` counts the sequence in both.
+    """
+    counts = _task_counts(learned, sequences).withColumn("seen", F.col("count"))
+    counts = counts.union(_task_counts(others, sequences).select("key", F.lit(0).cast("long"), "count"))
+    table = stored(counts.groupBy("key").agg(F.sum("count").alias("count"), F.sum("seen").alias("seen")), "byte-sequences")
+    subtree = F.shiftright("key", 8).bitwiseAND(F.lit(_bytes(TOP + 1)))
+    dealt = table.select("key", "count", subtree.alias("subtree")).repartition("subtree").sortWithinPartitions("subtree")
+
+    below = dealt.mapInArrow(_subtree_evidence, "decision long, evidence double").groupBy("decision").agg(F.sum("evidence").alias("evidence")).toArrow().sort_by("decision")
+    names, evidence = below.column("decision").to_numpy(), below.column("evidence").to_numpy()
+    short = table.groupBy(F.col("key").bitwiseAND(F.lit(_bytes(TOP + 1))).alias("value")).agg(F.sum("count").alias("count")).toArrow().sort_by("value")
+    tree = Subtrees.of(short.column("value").to_numpy(), short.column("count").to_numpy(), TOP, 0)
+    # Decisions are in the order of their names within a level, and levels follow each other.
+    chances, left = [], []
+    for level in range(8):
+        own = slice(*np.searchsorted(names, [level << 32, (level + 1) << 32]))
+        found = Decisions(tree, level, evidence[own]).chances()
+        chances.append(found[0])
+        left.append(found[1])
+    top = table.sparkSession.sparkContext.broadcast((names, np.concatenate(chances), np.concatenate(left)))
+    scored = dealt.mapInArrow(partial(_sequence_scores, top=top), "key long, score double")
+    return stored(scored.join(table.select("key", "seen"), "key"), "sequence-scores")
+
+
+def most_seen(table: DataFrame, rows: int) -> DataFrame:
+    """The rows with the greatest ``seen``, about as many as asked but never more."""
+    size = F.floor(F.log2("seen") * 8)
+    classes = sorted(table.groupBy(size.alias("size")).count().collect(), reverse=True)
+    least, total = None, 0
+    for found, count in classes:
+        total += count
+        if total > rows:
+            break
+        least = found
+    return table.where(size >= least if least is not None else F.lit(False))
+
+
+def _lists(values: np.ndarray, chosen: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
+    """The chosen values of each row."""
+    ends = np.concatenate([[0], np.cumsum(row_sums(chosen, bounds))]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(values[chosen]))
+
+
+def _score(batches: Iterator[pa.RecordBatch], scored, frequent, total: float) -> Iterator[pa.RecordBatch]:
+    (scored_keys, key_scores), (known, logs) = scored.value, frequent.value
     for batch in batches:
         for block in text_blocks(batch.column("text"), lower=True):
             keys, bounds = sequences(block)
-            score = row_sums(tree.score(keys), bounds)
+            at = np.minimum(np.searchsorted(scored_keys, keys), max(len(scored_keys) - 1, 0))
+            found = scored_keys[at] == keys if len(scored_keys) else np.zeros(len(keys), bool)
+            score = np.zeros(len(keys))
+            score[found] = key_scores[at[found]]
             words, word_bounds = word_keys(block)
             at = np.minimum(np.searchsorted(known, words), max(len(known) - 1, 0))
             common = known[at] == words if len(known) else np.zeros(len(words), bool)
             base = np.zeros(len(words))
             base[common] = logs[at[common]] - total
-            rare = pa.array(words[~common])
-            rare_bounds = np.concatenate([[0], np.cumsum(row_sums(~common, word_bounds))]).astype(np.int32)
             columns = [batch.column("row").slice(block.first_row, block.rows), pa.array(np.diff(word_bounds))]
-            columns += [pa.array(row_sums(common, word_bounds)), pa.array(row_sums(base, word_bounds)), pa.array(score)]
-            columns.append(pa.ListArray.from_arrays(pa.array(rare_bounds), rare))
-            yield pa.RecordBatch.from_arrays(columns, names=["row", "n_tokens", "n_common", "common_score", "score", "rare"])
+            columns += [pa.array(row_sums(common, word_bounds)), pa.array(row_sums(base, word_bounds)), pa.array(row_sums(score, bounds))]
+            columns += [_lists(words, ~common, word_bounds), _lists(keys, ~found, bounds)]
+            yield pa.RecordBatch.from_arrays(columns, names=["row", "n_tokens", "n_common", "common_score", "frequent_score", "rare", "rare_sequences"])
 
 
-def scores(documents: DataFrame, training: Column, *, text: str = "text", carry: list[str] | None = None, contexts: int = CONTEXTS) -> DataFrame:
+def scores(documents: DataFrame, training: Column, *, text: str = "text", carry: list[str] | None = None, frequent_sequences: int = FREQUENT_SEQUENCES) -> DataFrame:
     """Log10 probabilities of each text, by a model of the rows where ``training`` is true.
 
     Returns ``row`` (a struct of the carried columns), ``n_tokens``, ``n_known``
@@ -251,20 +326,25 @@ def scores(documents: DataFrame, training: Column, *, text: str = "text", carry:
     # Most words of a text are frequent ones, which every task knows; the others are joined.
     frequent = words.orderBy(F.desc("count"), "key").limit(FREQUENT_WORDS).toPandas().sort_values("key")
     known = spark.sparkContext.broadcast((frequent["key"].to_numpy(np.int64), np.log10(frequent["count"].to_numpy(float) + SMOOTHING)))
-    tree = spark.sparkContext.broadcast(fit_tree(learned, contexts))
+    others = documents.where(~F.coalesce(training, F.lit(False))).select(documents[text].alias("text"))
+    byte_scores = sequence_scores(learned, others)
+    often = most_seen(byte_scores, frequent_sequences).select("key", "score").toArrow().sort_by("key")
+    often = spark.sparkContext.broadcast((often.column("key").to_numpy(), often.column("score").to_numpy()))
 
     rows = documents.select(F.struct(*[documents[c] for c in carry or documents.columns]).alias("row"), documents[text].alias("text"))
-    schema = f"row {rows.schema['row'].dataType.simpleString()}, n_tokens long, n_common long, common_score double, score double, rare array<long>"
-    scored = rows.mapInArrow(partial(_score, tree=tree, frequent=known, total=total), schema)
+    schema = f"row {rows.schema['row'].dataType.simpleString()}, n_tokens long, n_common long, common_score double, frequent_score double, rare array<long>, rare_sequences array<long>"
+    scored = rows.mapInArrow(partial(_score, scored=often, frequent=known, total=total), schema)
     scored = stored(scored.select(F.monotonically_increasing_id().alias("number"), "*"), "scored-texts")
 
     rare = scored.select("number", F.explode("rare").alias("key")).join(words, "key", "left")
     rare = rare.groupBy("number").agg(F.count("count").alias("n_rare"), F.sum(F.log10(F.coalesce("count", F.lit(0)) + SMOOTHING) - total).alias("rare_score"))
-    return scored.drop("rare").join(rare, "number", "left").select(
+    seldom = scored.select("number", F.explode("rare_sequences").alias("key")).join(byte_scores, "key")
+    seldom = seldom.groupBy("number").agg(F.sum("score").alias("seldom_score"))
+    return scored.drop("rare", "rare_sequences").join(rare, "number", "left").join(seldom, "number", "left").select(
         "row",
         "n_tokens",
         (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
         (F.col("common_score") + F.coalesce("rare_score", F.lit(0.0))).alias("base_score"),
-        "score",
+        (F.col("frequent_score") + F.coalesce("seldom_score", F.lit(0.0))).alias("score"),
     )

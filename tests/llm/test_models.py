@@ -34,10 +34,11 @@ def weighted(node: tuple, counts: dict, children: dict) -> float:
 
 def test_next_byte_follows_context_tree_weighting(spark):
     text = "abacabadabac"
-    tree = language_model.fit_tree(spark.createDataFrame([(text,)], "text string"), contexts=10**4)
+    texts = [spark.createDataFrame([(own,)], "text string") for own in (text, "cabada dabacb xdabac")]
+    scores = {row["key"]: row["score"] for row in language_model.sequence_scores(*texts).collect()}
     data, depth = b"\0" * 5 + text.encode() + b"\0", language_model.DEPTH
     history = [(data[at - depth : at], data[at]) for at in range(depth, len(data))]
-    for context, wanted in ((b"cabad", ord("a")), (b"\0\0\0ab", ord("a")), (b"dabac", ord("b"))):
+    for context, wanted in ((b"cabad", ord("a")), (b"\0\0\0ab", ord("a")), (b"dabac", ord("b")), (b"xdaba", ord("c"))):
         total = 0.0
         for level in range(8):
             prefix, bit = wanted >> (8 - level), wanted >> (7 - level) & 1
@@ -57,8 +58,17 @@ def test_next_byte_follows_context_tree_weighting(spark):
             before = weighted(b"", counts, children)
             add(context, bit, True)
             total += weighted(b"", counts, children) - before
-        sequence = np.array([int.from_bytes(context + bytes([wanted]), "big")])
-        assert tree.score(sequence)[0] == pytest.approx(total / math.log(10), abs=1e-4)
+        assert scores[int.from_bytes(context + bytes([wanted]), "big")] == pytest.approx(total / math.log(10), abs=1e-4)
+
+
+def test_rare_contexts_count(spark):
+    """Random letters, five times each, can be foretold only by contexts that are all rare."""
+    rng = np.random.default_rng(3)
+    texts = ["".join(chr(97 + c) for c in rng.integers(0, 26, 5000)) for _ in range(20)]
+    rows = spark.createDataFrame([(k, text) for k, text in enumerate(texts * 5)], "doc_id long, text string")
+    every, few = ({row["row"]["doc_id"]: row["score"] for row in language_model.scores(rows, F.lit(True), **options).collect()} for options in ({}, {"frequent_sequences": 100}))
+    assert len(every) == 100 and min(every.values()) > -0.5 * 5001
+    assert few == pytest.approx(every)
 
 
 def test_scores_and_word_baseline(spark):
