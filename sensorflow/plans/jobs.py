@@ -523,13 +523,17 @@ def stream_latest_state(spark: SparkSession, root: str) -> DataFrame:
 def stream_hourly_window(spark: SparkSession, root: str, lateness: str = "1 day",
                          as_of=ROLLUP_AS_OF) -> DataFrame:
     """Hourly statistics per device as one-hour tumbling windows over the raw
-    stream, with a watermark of ``lateness``."""
+    stream. Readings dated more than ``lateness`` before or after their insertion
+    go to a table of their own, ``set_aside``."""
     from sensorflow.streaming import pipelines as S
 
     workspace = new_workspace(configure(spark), "window-stream")
     _run_stream(spark, T.input_path(root, "sensor_raw_data"), schemas.RAW,
                 S.updates_handler(f"{workspace}/window_updates"), f"{workspace}/checkpoint", "update",
                 lambda s: S.hourly_windows(s, lateness))
+    _run_stream(spark, T.input_path(root, "sensor_raw_data"), schemas.RAW,
+                S.updates_handler(f"{workspace}/set_aside"), f"{workspace}/set_aside_checkpoint", "append",
+                lambda s: S.set_aside(s, lateness))
     return S.windows_from_updates(spark, workspace, as_of)
 
 
