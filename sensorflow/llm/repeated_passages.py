@@ -15,6 +15,11 @@ document with a smaller id, or further up in the same document.
    Burrows-Wheeler transform is extended backward, breadth first: the intervals
    reached after n steps mark where neighbouring suffixes share n bytes. The
    search stops at 100 bytes, and suffixes not divided by then share a string.
+4. A phrase that many documents put into different text gives its part a crowd of
+   different stretches. Their strings are filed again, under the least part that few
+   of these stretches have; equal strings still meet. Strings made only of crowded
+   parts are settled by their own hashes. So no task compares more than a bounded
+   number of stretches at a time.
 
 Odd inputs: NULL counts as the empty text. A NULL id counts as the largest. Rows
 with the same id do not remove each other's text. Texts under 100 bytes stay.
@@ -32,7 +37,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorflow.llm.language_model import counted
-from sensorflow.llm.store import stored
+from sensorflow.llm.store import small_side, stored
 from sensorflow.llm.text import Block, SpanHash, mix, seen_before, text_blocks
 
 LENGTH = 100
@@ -40,15 +45,22 @@ SPREAD = 64  # parts per string, a power of 2
 PART = LENGTH - SPREAD + 1
 FILTER_BITS = 27
 JOINED_BYTES = 1 << 17
+CROWD = 1000  # different stretches that are compared around one part
+_FULL = np.uint64((1 << 64) - 1)
 
 
-def least_parts(block: Block) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of the part that begins at each byte, and the least one of each string; 0 where the text ends before."""
+def least_parts(block: Block, crowded: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of the part that begins at each byte, and the least one of each string; 0 where the text ends before.
+
+    Parts in the filter ``crowded`` count as the greatest hash.
+    """
     size = len(block.data) - LENGTH + 1
     if size <= 0:
         return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     at = np.arange(len(block.data) - PART + 1)
     parts = SpanHash(block.data)(at, at + PART) | np.uint64(1)
+    if crowded is not None:
+        parts[_likely(parts, crowded)] = _FULL
     least, step = parts, 1
     while step < SPREAD:
         least = np.minimum(least[:-step], least[step:])
@@ -146,6 +158,61 @@ def _stretch_bytes(batches: Iterator[pa.RecordBatch], passed, compared) -> Itera
             yield pa.RecordBatch.from_arrays(columns, names=["part", "key", "stretch"])
 
 
+def _stretch_block(batch: pa.RecordBatch) -> Block:
+    """Stretches as a block; they may begin or end within a character."""
+    pieces = batch.column("stretch").to_pylist()
+    return Block(0, np.frombuffer(b"".join(pieces), np.uint8), np.concatenate([[0], np.cumsum([len(piece) for piece in pieces], dtype=np.int64)]))
+
+
+def _parts_of_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many stretches of each batch every part occurs."""
+    for batch in batches:
+        block = _stretch_block(batch)
+        at = np.arange(max(len(block.data) - PART + 1, 0))
+        row = np.searchsorted(block.offsets, at, "right") - 1
+        inside = at + PART <= block.offsets[row + 1]
+        parts = SpanHash(block.data)(at[inside], at[inside] + PART) | np.uint64(1)
+        once = ~seen_before(parts ^ mix(row[inside].astype(np.uint64) + np.uint64(1)))
+        found, counts = np.unique(parts[once], return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], names=["part", "stretches"])
+
+
+def _filed_again(batches: Iterator[pa.RecordBatch], crowded) -> Iterator[pa.RecordBatch]:
+    """Pieces of stretches under their least part that is not crowded; and single strings without one, under their hash."""
+    for batch in batches:
+        block = _stretch_block(batch)
+        _, least = least_parts(block, crowded.value)
+        at = np.flatnonzero(least)
+        row = np.searchsorted(block.offsets, at, "right") - 1
+        lone = least[at] == _FULL
+        first, last = _runs(at[~lone], row[~lone], least[at[~lone]])
+        begin = np.concatenate([at[~lone][first], at[lone]])
+        end = np.concatenate([at[~lone][last], at[lone]]) + LENGTH
+        owner = np.concatenate([row[~lone][first], row[lone]])
+        single = np.arange(len(begin)) >= len(first)
+        part = np.where(single, SpanHash(block.data)(begin, end), least[begin])
+        text = block.data.tobytes()
+        pieces = [None if alone else text[a:b] for a, b, alone in zip(begin, end, single, strict=True)]
+        columns = [batch.column(name).take(pa.array(owner)) for name in ("key", "first")]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(part.view(np.int64)), *columns, pa.array(begin - block.offsets[owner]), pa.array(pieces, pa.binary())],
+            names=["part", "key", "first", "at", "stretch"],
+        )
+
+
+def without_crowds(texts: DataFrame, crowds: DataFrame, crowd: int = CROWD) -> DataFrame:
+    """``texts`` (part, key, first, at, stretch) with the stretches of the parts in ``crowds`` filed again.
+
+    Rows without a stretch stand for one string each, with its hash as the part.
+    """
+    texts, crowds = stored(texts, "compared-stretches"), small_side(crowds)
+    many = texts.join(crowds, "part", "left_semi")
+    parts = many.select("stretch").mapInArrow(_parts_of_stretches, "part long, stretches long").groupBy("part").agg(F.sum("stretches").alias("stretches"))
+    crowded = texts.sparkSession.sparkContext.broadcast(part_filter(parts.where(F.col("stretches") > crowd)))
+    again = many.select("key", "first", "stretch").mapInArrow(partial(_filed_again, crowded=crowded), "part long, key long, first long, at long, stretch binary")
+    return stored(texts.join(crowds, "part", "left_anti").select(*again.columns).union(again), "filed-stretches")
+
+
 def suffix_order(text: np.ndarray) -> np.ndarray:
     """Start positions in the order of their first 128 bytes, by doubling the compared length."""
     padded = np.concatenate([text, np.zeros(8, np.uint8)]).astype(np.uint64)
@@ -212,7 +279,7 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ends = np.cumsum(sizes)
         whole = np.flatnonzero(np.arange(len(text) - 1) + LENGTH <= np.repeat(ends, sizes))
         owner = np.repeat(np.arange(len(sizes)), sizes)[whole]
-        ids = rows.column("first").to_numpy()
+        ids, skipped = rows.column("first").to_numpy(), rows.column("at").to_numpy()
         least = np.full(group.max() + 1, np.iinfo(np.int64).max)
         np.minimum.at(least, group[whole], ids[owner])
         later = ids[owner] > least[group[whole]]
@@ -220,7 +287,8 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         begin = np.flatnonzero(np.concatenate([[True], (np.diff(at) != 1) | (np.diff(owner) != 0)])) if len(at) else np.zeros(0, np.int64)
         end = np.append(begin[1:], len(at)) - 1 if len(at) else begin
         return pa.RecordBatch.from_arrays(
-            [rows.column("key").combine_chunks().take(pa.array(owner[begin])), pa.array(at[begin]), pa.array(at[end] + LENGTH)], names=["key", "from", "to"]
+            [rows.column("key").combine_chunks().take(pa.array(owner[begin])), pa.array(skipped[owner[begin]] + at[begin]), pa.array(skipped[owner[begin]] + at[end] + LENGTH)],
+            names=["key", "from", "to"],
         )
 
     held, size = [], 0
@@ -262,7 +330,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def repeats(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def repeats(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "text", crowd: int = CROWD) -> DataFrame:
     """``document`` (a key that repeated rows share) and ``places``, the byte ranges to remove; they may overlap."""
     largest = (1 << 63) - 1
     rows = documents.select(
@@ -274,11 +342,19 @@ def repeats(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "text")
     found = stored(rows.mapInArrow(partial(_stretches, passed=passed), schema), "stretches")
 
     first = stored(found.where("part is not null").groupBy("part", "key").agg(F.min("doc_id").alias("first")), "distinct-stretches")
-    compared = share(part_filter(first.groupBy("part").agg(F.count("*").alias("stretches")).where("stretches > 1")))
+    several = stored(first.groupBy("part").agg(F.count("*").alias("stretches")).where("stretches > 1"), "compared-parts")
+    compared = share(part_filter(several))
     texts = rows.select("text").mapInArrow(partial(_stretch_bytes, passed=passed, compared=compared), "part long, key long, stretch binary")
-    texts = texts.dropDuplicates(["key"]).join(first.select("key", "first"), "key")
-    texts = texts.repartition("part").sortWithinPartitions("part").select("part", "key", "first", "stretch")
-    shared = stored(texts.mapInArrow(_shared, "key long, from long, to long"), "shared-strings")
+    texts = texts.dropDuplicates(["key"]).join(first.select("key", "first"), "key").select("part", "key", "first", F.lit(0).cast("long").alias("at"), "stretch")
+    crowds = several.where(F.col("stretches") > crowd).select("part")
+    single = None
+    if not crowds.isEmpty():
+        texts = without_crowds(texts, crowds, crowd)
+        texts, strings = texts.where("stretch is not null"), texts.where("stretch is null")
+        least = strings.groupBy("part").agg(F.min("first").alias("least"))
+        single = strings.join(least, "part").where("first > least").select("key", F.col("at").alias("from"), (F.col("at") + LENGTH).alias("to"))
+    shared = texts.repartition("part").sortWithinPartitions("part").mapInArrow(_shared, "key long, from long, to long")
+    shared = stored(shared.union(single) if single is not None else shared, "shared-strings")
 
     local = found.where("part is null").select("document", "begin", "end")
     placed = found.where("part is not null").join(first.select("key", "first"), "key")
@@ -287,8 +363,8 @@ def repeats(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "text")
     return whole.union(partly).groupBy("document").agg(F.collect_set(F.struct("begin", "end")).alias("places"))
 
 
-def without_repeats(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def without_repeats(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "text", crowd: int = CROWD) -> DataFrame:
     """What is left of each document: sizes, removed bytes and spans, and a digest of the rest."""
     rows = documents.select(F.xxhash64(documents[doc_id], documents[text]).alias("document"), documents[doc_id].alias("doc_id"), documents[text].alias("text"))
-    joined = rows.join(repeats(documents, doc_id=doc_id, text=text), "document", "left").select("doc_id", "text", "places")
+    joined = rows.join(repeats(documents, doc_id=doc_id, text=text, crowd=crowd), "document", "left").select("doc_id", "text", "places")
     return joined.mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")

@@ -38,6 +38,24 @@ def test_removal_equals_a_full_search(spark):
     assert repeated_passages.without_repeats(rows.limit(0)).count() == 0
 
 
+def test_crowded_phrases_are_divided(spark, monkeypatch):
+    """A short phrase, and a long one, in different text each time: the same result, from small groups."""
+    short, long = prose(1, 40)[:70], prose(2, 60)[:180]
+    texts = {k: f"{prose(100 + k, 30)} {short} {prose(300 + k % 40, 30)} {long} {prose(500 + k, 20)}" for k in range(60)}
+    rows, groups = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5), []
+    divide = repeated_passages.without_crowds
+
+    def watched(*given):
+        filed = divide(*given)
+        groups.extend(row["count"] for row in filed.where("stretch is not null").groupBy("part").count().collect())
+        return filed
+
+    monkeypatch.setattr(repeated_passages, "without_crowds", watched)
+    found = {row["doc_id"]: tuple(row)[1:] for row in repeated_passages.without_repeats(rows, crowd=8).collect()}
+    assert found == cleaned(texts)
+    assert groups and max(groups) <= 2 * 8
+
+
 def test_rows_without_id_come_last_and_equal_rows_keep_their_text(spark):
     text = prose(1, 50)
     rows = spark.createDataFrame([(None, text), (4, text), (4, text), (9, text)], "doc_id long, text string")
