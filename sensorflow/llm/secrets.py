@@ -3,8 +3,9 @@
 Three strict patterns always count: assignments to a password-like name, access
 key ids, and long hexadecimal strings. A fourth, loose pattern takes any long
 token that mixes upper case, lower case and digits. Such tokens are judged by
-who has them in the whole corpus: one found with many owners is an example that
-people copy; one found with few owners looks live and is reported as ``token``.
+who has them in the whole corpus: one found with many owners, or in many
+repositories of one owner, is an example that people copy; any other looks live
+and is reported as ``token``.
 
 Only built-in functions are used. Values are kept as hashes after the first
 step, so no credential is written to the intermediate table.
@@ -29,6 +30,7 @@ STRICT = (
 LOOSE = ("token", r"[A-Za-z0-9+/_-]{20,}", 0, 20)
 KINDS = [kind for kind, *_ in (*STRICT, LOOSE)]
 MAX_OWNERS = 2
+MAX_REPOSITORIES = 5
 
 
 def _matches(text: Column, kind: str, pattern: str, group: int, least: int) -> Column:
@@ -53,12 +55,12 @@ def _matches(text: Column, kind: str, pattern: str, group: int, least: int) -> C
     return F.when(text.rlike(pattern), F.filter(F.transform(pieces, described), lambda p: p["length"].isNotNull()))
 
 
-def credentials(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "text", owner: str = "source", repository: str = "doc_id", max_owners: int = MAX_OWNERS) -> DataFrame:
+def credentials(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "text", owner: str = "source", repository: str = "doc_id", max_owners: int = MAX_OWNERS, max_repositories: int = MAX_REPOSITORIES) -> DataFrame:
     """One row per document: ``doc_id`` and ``spans``, an array ordered by start.
 
     A span has ``start`` and ``end`` (characters, end exclusive), ``kind``, the
     corpus-wide numbers of ``owners`` and ``repositories`` with the same value,
-    and ``live``: few owners have it.
+    and ``live``: few owners have it, in few repositories.
     """
     whole = F.coalesce(documents[text], F.lit(""))
     none = F.array().cast("array<struct<kind:int,number:int,gap:bigint,length:bigint,value:bigint>>")
@@ -88,7 +90,8 @@ def credentials(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "te
     holders = spans.groupBy("value", "owner", "repository").agg(F.lit(1).alias("one"))
     by_owner = holders.groupBy("value", "owner").agg(F.count("*").alias("repositories"))
     spread = by_owner.groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
-    judged = spans.join(spread, "value").withColumn("live", F.col("owners") <= max_owners).where(strict | F.col("live"))
+    few = (F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories)
+    judged = spans.join(spread, "value").withColumn("live", few).where(strict | F.col("live"))
     names = F.array(*[F.lit(kind) for kind in KINDS])
     span = F.struct("start", "kind", "end", F.element_at(names, F.col("kind") + 1).alias("name"), "owners", "repositories", "live")
     found = judged.groupBy("row").agg(F.array_sort(F.collect_list(span)).alias("spans"))
