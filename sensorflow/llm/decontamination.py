@@ -8,9 +8,9 @@ punctuation and case do not hide a leak.
 1. Windows that share no shingle with any item have similarity 0, so only the
    windows aligned with a shared shingle are looked at.
 2. Each window and each item gets a 64-bit SimHash of its words. The 64 bits are
-   cut into 8 blocks. Fingerprints within 15 bits of each other agree in at least
-   one block up to one bit, so looking up every block with each of its bits
-   flipped once finds all of them.
+   cut into 7 blocks. Fingerprints within 20 bits of each other agree in at least
+   one block up to two bits, so looking up every block with up to two of its bits
+   flipped finds all of them.
 3. Pairs found that way are verified on their exact shingle counts.
 
 Only built-in functions are used.
@@ -29,8 +29,8 @@ from sensorflow.llm.store import BROADCAST_ROWS, small_side, stored
 
 WORDS_PER_SHINGLE = 5
 MIN_SIMILARITY = 0.8
-BLOCKS, BLOCK_BITS = 8, 8
-MAX_DISTANCE = 2 * BLOCKS - 1
+BLOCK_BITS = (10, 9, 9, 9, 9, 9, 9)
+MAX_DISTANCE = 3 * len(BLOCK_BITS) - 1
 
 # Every 32nd bit of a hash, so that one long holds two counters.
 _LANES = 0x0000000100000001
@@ -77,8 +77,8 @@ def fingerprints(texts: DataFrame, keys: list[str]) -> DataFrame:
 
 def _blocks(simhash: Column) -> Column:
     """The fingerprint's blocks: an array of (block, value)."""
-    cut = lambda b: F.shiftrightunsigned(simhash, BLOCK_BITS * b).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1)).cast("int")
-    return F.array(*[F.struct(F.lit(b).alias("block"), cut(b).alias("value")) for b in range(BLOCKS)])
+    cut = lambda b: F.shiftrightunsigned(simhash, sum(BLOCK_BITS[:b])).bitwiseAND(F.lit((1 << BLOCK_BITS[b]) - 1)).cast("int")
+    return F.array(*[F.struct(F.lit(b).alias("block"), cut(b).alias("value")) for b in range(len(BLOCK_BITS))])
 
 
 def _document_key(documents: DataFrame, doc_id: str, text: str) -> Column:
@@ -118,7 +118,7 @@ def leaks(
     windows = stored(windows, "windows")
 
     place = ["document", "first_word", "length"]
-    flips = F.array(*[F.lit(flip) for flip in (0, *(1 << bit for bit in range(BLOCK_BITS)))])
+    flips = F.array(*[F.lit(flip) for flip in sorted({1 << one | 1 << other for one in range(max(BLOCK_BITS)) for other in range(one + 1)} | {0})])
     index = fingerprints(items, ["item_id", "length"]).withColumnRenamed("simhash", "item_simhash")
     index = index.select("*", F.inline(_blocks(F.col("item_simhash")))).withColumn("flip", F.explode(flips))
     index = index.withColumn("value", F.col("value").bitwiseXOR(F.col("flip"))).drop("flip")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
@@ -50,3 +51,15 @@ def test_clean_documents_stay(spark):
     assert sorted(str(row["doc_id"]) for row in kept.collect()) == ["2", "2", "None"]
     assert decontamination.without_leaks(rows, benchmark.limit(0)).count() == 4
     assert decontamination.without_leaks(rows.limit(0), benchmark).count() == 0
+
+
+def test_leaks_at_the_least_similarity(spark):
+    """Items whose last four of 40 words differ are just similar enough, however far apart their fingerprints are."""
+    rng = random.Random(5)
+    word = lambda: f"w{rng.randrange(10**6)}"
+    items = [[word() for _ in range(40)] for _ in range(400)]
+    texts = [" ".join([*item[:36], *(word() for _ in range(4))]) for item in items]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
+    found = {(row["doc_id"], row["item_id"]) for row in decontamination.leaks(documents, benchmark).collect()}
+    assert found == {(k, k) for k in range(400)}
