@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorflow.llm import chat, curriculum, decontamination, language_model, line_quality, near_duplicates, repeated_passages, repetition, secrets, sharding
+from sensorflow.llm import centroids, chat, curriculum, decontamination, language_model, line_quality, near_duplicates, repeated_passages, repetition, secrets, sharding
+from sensorflow.llm.store import stored
 from sensorflow.session import configure
 
 
@@ -84,3 +87,16 @@ def line_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the passages that occurred earlier."""
     return repeated_passages.without_repeats(_documents(spark, folder))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding, with the tightness of its cluster and of the whole."""
+    embeddings = configure(spark).read.parquet(f"{folder}/embeddings.parquet")
+    order = F.sha2(F.concat(F.lit("3:"), F.col("vec_id").cast("string")), 256)
+    assigned, found = centroids.clusters(embeddings, F.struct(order.isNull(), order), carry=["vec_id"])
+    assigned = stored(assigned.select("row.vec_id", "cluster", "distance"), "clusters")
+    digests = [(number, hashlib.sha256(",".join(map(str, own.tolist())).encode()).hexdigest()) for number, own in enumerate(found)]
+    digests = spark.createDataFrame(digests, "cluster int, centroid_sha256 string")
+    inertia = assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    inertia = inertia.withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy())).join(digests, "cluster")
+    return assigned.join(F.broadcast(inertia), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
