@@ -7,7 +7,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorflow.llm import centroids, chat, curriculum, decontamination, language_model, line_quality, near_duplicates, repeated_passages, repetition, secrets, sharding
+from sensorflow.llm import centroids, chat, collocations, curriculum, decontamination, language_model, line_quality, near_duplicates, repeated_passages, repetition, secrets, sharding
 from sensorflow.llm.store import stored
 from sensorflow.session import configure
 
@@ -100,3 +100,8 @@ def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
     inertia = assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
     inertia = inertia.withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy())).join(digests, "cluster")
     return assigned.join(F.broadcast(inertia), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of every language whose words belong together most."""
+    return collocations.collocations(_documents(spark, folder))
