@@ -4,7 +4,7 @@ For every language, phrases are counted within pieces of text: punctuation and l
 ends close a piece. A phrase's score is ``floor(10**6 * a * a / (l * r))``, with its own
 count ``a`` and the counts of the two parts it is cut into; the lowest-scoring cut counts.
 
-1. Tasks sort the phrases of some million words at a time and build a weighted
+1. Tasks sort the phrases of a million words at a time and build a weighted
    acyclic automaton from them: a state for every pair of words, holding the pair's
    count, and an arc for every word that follows it, holding the count of the three.
 2. Automata are cut into ranges of prefixes (by the hash of the pair), so that one
@@ -40,7 +40,7 @@ ABSORBED_PERCENT = 50
 PHRASES_PER_LANGUAGE = 2000
 SCORE_SCALE = 1_000_000
 # Words in one automaton before it is cut and sent, and in one range of united automata.
-WORDS_PER_AUTOMATON, WORDS_PER_RANGE, LEAST_RANGES = 2_000_000, 4_000_000, 64
+WORDS_PER_AUTOMATON, WORDS_PER_RANGE, LEAST_RANGES = 1_000_000, 4_000_000, 64
 
 STATE = np.dtype([("first", "u8"), ("second", "u8"), ("count", "i8"), ("arcs", "i4")])
 ARC = np.dtype([("third", "u8"), ("count", "i8")])
