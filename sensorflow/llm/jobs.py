@@ -7,7 +7,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorflow.llm import centroids, chat, collocations, curriculum, decontamination, language_model, line_quality, near_duplicates, repeated_passages, repetition, secrets, sharding
+from sensorflow.llm import centroids, chat, collocations, curriculum, decontamination, language_model, line_quality, near_duplicates, ngram_join, repeated_passages, repetition, secrets, sharding
 from sensorflow.llm.store import stored
 from sensorflow.session import configure
 
@@ -105,3 +105,8 @@ def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The phrases of every language whose words belong together most."""
     return collocations.collocations(_documents(spark, folder))
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of documents that share nearly all of their three-word n-grams."""
+    return ngram_join.linked_groups(_documents(spark, folder))
