@@ -9,8 +9,9 @@ more. The result names each document's group: everything reachable by links.
 2. Classes that share a part are compared with the most central one among them.
    The links found partition similar documents into groups of up to 64 classes.
 3. The token-group matrix holds the union of n-grams of every group. What a query
-   shares with the union bounds its similarity to each member. Before that,
-   n-grams that nothing else has bound its similarity to all other documents.
+   shares with the union bounds its similarity to each member. Before that, the
+   numbers of n-grams that a query and a group share with anything at all give a
+   bound that needs no sets.
 4. Only groups that are not linked with the query yet and whose bound reaches the
    threshold are opened, and their members compared on full sets.
 
@@ -115,6 +116,11 @@ def _similar(percent: int) -> Column:
     return 100 * shared >= percent * (F.size("set_a") + F.size("set_b") - shared)
 
 
+def _reachable(shared: Column, size: str, least: str, percent: int) -> Column:
+    """Whether a set of ``size`` can be similar to one of ``least`` or more n-grams if they have at most ``shared`` in common."""
+    return 100 * shared >= percent * (F.col(size) + F.greatest(F.col(least) - shared, F.lit(0)))
+
+
 def central_pairs(members: DataFrame) -> DataFrame:
     """``a`` and ``b``: each class with the most central classes that it shares a part with.
 
@@ -141,25 +147,25 @@ def links_to_open_groups(members: DataFrame, sets: DataFrame, found: DataFrame,
     sets = sets.join(classes, "class")
     single = sets.select("class", F.explode("ngrams").alias("ngram")).groupBy("ngram").agg(F.count("*").alias("classes"), F.min("class").alias("class"))
     single = single.where("classes = 1").groupBy("class").agg(F.count("*").alias("own"))
-    sets = sets.join(single, "class", "left").withColumn("common", F.size("ngrams") - F.coalesce("own", F.lit(0)))
-    sets = sets.where(100 * F.col("common") >= percent * F.size("ngrams")).drop("own", "common")
+    sets = sets.withColumn("size", F.size("ngrams")).join(single, "class", "left").withColumn("common", F.col("size") - F.coalesce("own", F.lit(0)))
+    sets = sets.where(100 * F.col("common") >= percent * F.col("size"))
 
     crowds = sets.groupBy("component").agg(F.ceil(F.count("*") / CLASSES_PER_GROUP).alias("groups"))
     group = F.xxhash64("component", F.pmod(F.xxhash64("class"), F.col("groups"))).alias("group")
-    sets = stored(sets.join(crowds, "component").select("class", "component", "ngrams", group), "sets-to-compare")
-    matrix = sets.groupBy("group").agg(F.array_distinct(F.flatten(F.collect_list("ngrams"))).alias("union"), F.min(F.size("ngrams")).alias("least"))
-    matrix = stored(matrix, "token-group-matrix")
+    sets = stored(sets.join(crowds, "component").select("class", "component", "ngrams", "size", "common", group), "sets-to-compare")
+    union = F.array_distinct(F.flatten(F.collect_list("ngrams")))
+    matrix = stored(sets.groupBy("group").agg(union.alias("union"), F.min("size").alias("least"), F.max("common").alias("most_common")), "token-group-matrix")
 
-    placed = placed.join(sets.select("class", "group"), "class")
-    queries = placed.where("component != largest").select("part", F.col("class").alias("query"), F.col("component").alias("own"))
-    groups = placed.select("part", "group", "component", "largest").distinct()
+    placed = placed.join(sets.select("class", "group", "size", "common"), "class")
+    queries = placed.where("component != largest").select("part", F.col("class").alias("query"), F.col("component").alias("own"), "size", "common")
+    groups = placed.select("part", "group", "component", "largest").distinct().join(matrix.drop("union"), "group")
     once = (F.col("component") == F.col("largest")) | (F.col("own") < F.col("component"))
-    pairs = queries.join(groups, "part").where((F.col("own") != F.col("component")) & once).select("query", "group").distinct()
+    possible = (F.col("own") != F.col("component")) & once & _reachable(F.least("common", "most_common"), "size", "least", percent)
+    pairs = queries.join(groups, "part").where(possible).select("query", "group").distinct()
 
     # A member shares at most what the union shares, and has at least the smallest size.
-    size, shared = F.size("set_a"), F.size(F.array_intersect("set_a", "union"))
-    bound = 100 * shared >= percent * (size + F.greatest(F.col("least") - shared, F.lit(0)))
-    query_sets = sets.select(F.col("class").alias("query"), F.col("ngrams").alias("set_a"))
+    bound = _reachable(F.size(F.array_intersect("set_a", "union")), "size", "least", percent)
+    query_sets = sets.select(F.col("class").alias("query"), F.col("ngrams").alias("set_a"), "size")
     qualifying = stored(pairs.join(query_sets, "query").join(matrix, "group").where(bound).select("query", "group"), "groups-to-open")
     opened = qualifying.join(sets.select("group", F.col("class").alias("b"), F.col("ngrams").alias("set_b")), "group").join(query_sets, "query")
     return opened.where(_similar(percent)).select(F.col("query").alias("a"), "b")
