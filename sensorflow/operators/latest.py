@@ -41,7 +41,8 @@ def latest_rows(raw: DataFrame) -> DataFrame:
     return _newest(raw, 1).drop("_rank")
 
 
-def _snapshot(latest: DataFrame) -> DataFrame:
+def snapshot(latest: DataFrame) -> DataFrame:
+    """Each device's newest row as the state columns of the latest table."""
     return latest.select(
         *DEVICE,
         F.col("timestamp").alias("last_updated"),
@@ -54,7 +55,7 @@ def _snapshot(latest: DataFrame) -> DataFrame:
 
 def latest_state(raw: DataFrame) -> DataFrame:
     """The 11 state columns of the latest table, one row per device."""
-    return _snapshot(latest_rows(raw))
+    return snapshot(latest_rows(raw))
 
 
 def change_literal(state: DataFrame) -> DataFrame:

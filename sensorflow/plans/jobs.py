@@ -510,14 +510,14 @@ def stream_load_messages(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_latest_state(spark: SparkSession, root: str) -> DataFrame:
     """Each device's newest reading kept as streaming state; returns the
-    latest-state table built from the updates written."""
+    latest table that every micro-batch puts its changed devices into."""
     from sensorflow.streaming import pipelines as S
 
     workspace = new_workspace(configure(spark), "latest-stream")
     _run_stream(spark, T.input_path(root, "sensor_raw_data"), schemas.RAW,
-                S.updates_handler(f"{workspace}/latest_updates"), f"{workspace}/checkpoint", "update",
+                S.latest_table_handler(f"{workspace}/latest"), f"{workspace}/checkpoint", "update",
                 S.newest_per_device)
-    return S.latest_from_updates(spark, workspace)
+    return S.latest_table(spark, f"{workspace}/latest")
 
 
 def stream_hourly_window(spark: SparkSession, root: str, lateness: str = "1 day",

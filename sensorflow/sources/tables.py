@@ -24,9 +24,6 @@ LAYOUTS = {
     "latest": (schemas.LATEST, None, None),
 }
 
-# The column with a row's number of readings, by aggregated table.
-EVENT_COUNTS = {"hourly": "event_count", "daily": "total_events"}
-
 
 def read_source(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a Parquet input with an explicit schema where one is known."""
@@ -137,15 +134,15 @@ def replace_table(df: DataFrame, path: str, kind: str) -> None:
 def replace_days(df: DataFrame, path: str, kind: str, days: list[date]) -> None:
     """Overwrite the partitions of ``days`` in the hourly or daily table, for all devices.
 
-    A partition cannot be overwritten with nothing. A day without rows gets one
-    row that counts no events, which :func:`read_table` leaves out.
+    Spark overwrites only the partitions that get rows. The folder of a listed day
+    without any is overwritten by itself, with a file that has no rows. ``df`` is
+    read twice, so it should come from a stored or checkpointed table.
     """
     _, time_col, day_col = LAYOUTS[kind]
-    day = F.col("date") if day_col is None else day_of(time_col)
-    listed = df.sparkSession.createDataFrame([(d,) for d in days], "day date")
-    empty = listed.join(df.select(day.alias("day")).distinct(), "day", "left_anti")
-    empty = empty.select(F.col("day").alias(time_col), F.lit(0).alias(EVENT_COUNTS[kind]))
-    write_table(df.unionByName(empty, allowMissingColumns=True), path, kind, "days")
+    write_table(df, path, kind, "days")
+    for day in set(days) - set(days_in(df, time_col)):
+        empty = df.sparkSession.createDataFrame([], StructType([f for f in table_schema(kind).fields if f.name != (day_col or "date")]))
+        empty.write.mode("overwrite").parquet(f"{path}/{day_col or 'date'}={day}")
 
 
 def table_schema(kind: str) -> StructType:
@@ -178,8 +175,6 @@ def read_table(
         df = df.where(cond)
     if days is not None:
         df = df.where(F.col(day_col or "date").isin(days))
-    if kind in EVENT_COUNTS:
-        df = df.where(~F.col(EVENT_COUNTS[kind]).eqNullSafe(0))
     return df.select(*schema.fieldNames())
 
 

@@ -53,6 +53,8 @@ def test_a_day_without_readings_leaves_the_hourly_and_daily_tables(spark):
     refresh.refresh_daily(tables, days, AS_OF)
     assert [row["hour_timestamp"].day for row in tables.hourly().collect()] == [1]
     assert [row["date"].day for row in tables.daily().collect()] == [1]
+    for kind in ("hourly", "daily"):  # other readers find no row for the emptied day either
+        assert spark.read.parquet(tables.path(kind)).count() == 1
 
 
 def test_a_refresh_reads_only_the_days_it_needs(spark):
