@@ -69,6 +69,16 @@ LATEST_DISPLAY = {
     "current_humidity": ("humidity_text", 1),
     "current_battery": ("battery_text", 0),
 }
+# Decimals of the hourly and daily measures that are displayed as text.
+STATS_DECIMALS = {
+    "avg_temperature": 2,
+    "min_temperature": 2,
+    "max_temperature": 2,
+    "avg_humidity": 1,
+    "min_humidity": 1,
+    "max_humidity": 1,
+    "avg_battery": 0,
+}
 
 
 def measure(spec: Column | tuple[str, str]) -> Column:
@@ -186,3 +196,19 @@ def latest_display(latest: DataFrame, by: str) -> DataFrame:
     exact = {name: F.avg(F.col(name).cast("decimal(24,12)")) for name in LATEST_DISPLAY}
     means = explore(latest, {by: F.col(by)}, exact)
     return means.select(by, *[display(F.col(name), decimals).alias(text) for name, (text, decimals) in LATEST_DISPLAY.items()])
+
+
+def exact(df: DataFrame) -> DataFrame:
+    """The statistics columns as decimals, so that averages of them are exact."""
+    return df.withColumns({name: F.col(name).cast("decimal(24,12)") for name in STATS_DECIMALS if name in df.columns})
+
+
+def stats_display(df: DataFrame, dimensions: dict[str, Column], measures: dict[str, Column | tuple[str, str]]) -> DataFrame:
+    """An explore of ``exact`` hourly or daily rows with its measures as text; counts stay numbers.
+
+    Averages of averages carry an error in their last decimals, so they are rounded
+    to 12 decimals before they are rounded for display.
+    """
+    found = explore(df, dimensions, measures)
+    shown = lambda name: display(F.round(name, 12), STATS_DECIMALS[name]).alias(f"{name}_text") if name in STATS_DECIMALS else F.col(name)
+    return found.select(*dimensions, *[shown(name) for name in measures])
