@@ -5,8 +5,9 @@ is at least 80 % similar to it on weighted five-word shingles (shared over all
 shingle occurrences). Words are runs of letters and digits in lower case, so
 punctuation and case do not hide a leak.
 
-1. Windows that share no shingle with any item have similarity 0, so only the
-   windows aligned with a shared shingle are looked at.
+1. A window at that similarity holds most of the item's shingles, in any order. So the
+   places of an item's shingles in a document tell which windows can reach it.
+   A window that starts between two such places is no better than the one at the next.
 2. Each window and each item gets a 64-bit SimHash of its words. The 64 bits are
    cut into 7 blocks. Fingerprints within 20 bits of each other agree in at least
    one block up to two bits, so looking up every block with up to two of its bits
@@ -81,6 +82,17 @@ def _blocks(simhash: Column) -> Column:
     return F.array(*[F.struct(F.lit(b).alias("block"), cut(b).alias("value")) for b in range(len(BLOCK_BITS))])
 
 
+def window_starts(at: str, total: Column, size: Column) -> Column:
+    """Starts of the windows of ``size`` shingles that can be similar to an item of that size.
+
+    ``at`` has the places of the item's shingles among the document's ``total`` shingles, in
+    order. At the document's end, windows are as much shorter as words are missing.
+    """
+    needed = lambda place: F.ceil(MIN_SIMILARITY * (size + F.least(size, total - place)) / (1 + MIN_SIMILARITY) - 1e-9)
+    enough = lambda own: lambda place, i: F.coalesce(F.get(own, (i + needed(place) - 1).cast("int")) - place < size, F.lit(False))
+    return _let(F.col(at), lambda own: F.filter(own, enough(own)))
+
+
 def _document_key(documents: DataFrame, doc_id: str, text: str) -> Column:
     """The same for repeated rows only."""
     return F.xxhash64(documents[doc_id], documents[text])
@@ -100,19 +112,22 @@ def leaks(
 
     # Documents' shingles are looked up in the benchmark's, which are sent to
     # every executor in parts of bounded size.
-    wanted = stored(items.select("length", F.posexplode("shingles").alias("offset", "shingle")).distinct(), "benchmark-shingles")
+    item = F.xxhash64("item_id", "words").alias("item")
+    wanted = stored(items.select(item, "length", F.explode("shingles").alias("shingle")).distinct(), "benchmark-shingles")
     parts = 1 + wanted.count() // broadcast_rows
-    cut = docs.select("document", F.posexplode(shingles(F.col("words"))).alias("at", "shingle"))
+    cut = docs.withColumn("hashes", shingles(F.col("words"))).select("document", F.size("hashes").alias("total"), F.posexplode("hashes").alias("at", "shingle"))
     places = None
     for part in range(parts):
         some = F.broadcast(wanted.where(F.pmod("shingle", F.lit(parts)) == part))
-        first = F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("first_word")
-        found = cut.join(some, "shingle").select("document", F.struct(first, "length").alias("place"))
+        found = cut.join(some, "shingle").select("document", "total", "item", "length", "at")
         places = found if places is None else places.union(found)
-    places = stored(places.groupBy("document").agg(F.collect_set("place").alias("places")), "shared-shingles")
+    shared = places.groupBy("document", "total", "item", "length").agg(F.sort_array(F.collect_set("at")).alias("at"))
+    starts = shared.select("document", "length", F.explode(window_starts("at", F.col("total"), F.col("length") - (WORDS_PER_SHINGLE - 1))).alias("first_word"))
+    places = stored(starts.groupBy("document").agg(F.collect_set(F.struct("first_word", "length")).alias("places")), "possible-windows")
+    few = (places.agg(F.sum(F.size("places"))).first()[0] or 0) <= broadcast_rows
 
     window = lambda own: lambda place: F.struct(place["first_word"], place["length"], F.slice(own, place["first_word"] + 1, place["length"]).alias("words"))
-    windows = docs.join(small_side(places), "document").dropDuplicates(["document"])
+    windows = docs.join(F.broadcast(places) if few else places, "document").dropDuplicates(["document"])
     windows = windows.select("document", "doc_id", F.explode(_let(F.col("words"), lambda own: F.transform("places", window(own)))).alias("window"))
     windows = windows.select("document", "doc_id", "window.*").withColumn("shingles", _numbered(shingles(F.col("words"))))
     windows = stored(windows, "windows")

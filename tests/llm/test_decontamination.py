@@ -31,11 +31,21 @@ def test_leaks_equal_a_full_search(spark):
     texts = list(ODD_TEXTS)
     for k, item in enumerate(items[:6]):
         texts += [item, f"{prose(k, 40)}, {item.upper()}! {prose(k + 50, 30)}", f"{prose(k, 9)} {edited(item, k, 1)} {prose(k, 9)}", edited(item, k, 8)]
+    # The same passages in another order, with words put in, cut short, and twice in one text.
+    for k, item in enumerate(items[:6]):
+        words = item.split(" ")
+        half, fifth = len(words) // 2, len(words) // 5
+        swapped = " ".join(words[half:] + words[:half])
+        texts += [swapped, f"{prose(k, 30)} {swapped} {prose(k, 30)}", " ".join([*words[:half], "new", *words[half:]]), " ".join([*words[:half], *prose(k, 9).split(" "), *words[half:]])]
+        texts += [f"{prose(k, 20)} {' '.join(words[: len(words) - fifth // 2])}", f"{' '.join(words[fifth:])} {prose(k, 20)}", f"{item} {item}"]
+    longest = prose(300, 80)
+    items.append(longest)
+    texts.append(f"{prose(8, 50)} {' '.join(longest.split(' ')[40:] + longest.split(' ')[:40])} {prose(9, 50)}")
     texts += [prose(7, 300), "so la la la la la la la la it goes", "too short"]
     documents = spark.createDataFrame([*enumerate(texts), (0, None)], "doc_id long, text string")
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     expected = {(d, i) for d, text in enumerate(texts) for i, item in enumerate(items) if leaked(text, item)}
-    assert len(expected) > 12
+    assert len(expected) > 30 and any(texts[d].endswith(prose(9, 50)) for d, _ in expected)
     for rows in (10**6, 40):  # the benchmark's shingles in one part and in several
         found = decontamination.leaks(documents, benchmark, broadcast_rows=rows).collect()
         assert {(row["doc_id"], row["item_id"]) for row in found} == expected
