@@ -1,4 +1,4 @@
-"""Each device's history: outages, state changes and battery drain.
+"""Each device's history: outages, states, battery drain, and what it is called.
 
 One device may send a third of all readings, so its history is never sorted in one
 task. It is first cut into stretches of time. Each stretch is reduced to the few
@@ -7,14 +7,19 @@ rows that matter to its neighbours, and only those are ordered per device.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from datetime import datetime
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sensorflow import schemas
-from sensorflow.functions.time import hour_of, minutes_between
+from sensorflow.functions import json as J
+from sensorflow.functions.time import hour_of, minutes_between, ts_lit
 
 DEVICE = ["device_mac", "device_type"]
 STATES = ["lock_state", "detection_state", "open_state", "power_state"]
+DAY_MICROS = 86_400_000_000
 # Slower drains than this many percentage points a day count as none.
 LEAST_DRAIN = 0.01
 
@@ -48,22 +53,76 @@ def state_reports(raw: DataFrame) -> DataFrame:
     return raw.select(*DEVICE, "timestamp", "inserted_at", "raw_data", F.inline(reported))
 
 
-def state_changes(raw: DataFrame) -> DataFrame:
-    """A log of every change of a device's lock, motion, contact and power state.
+REPORT_ORDER = ["timestamp", "inserted_at", "raw_data", "value"]
+
+
+def telling_reports(raw: DataFrame) -> DataFrame:
+    """The reports that tell a device's whole history of states.
 
     Reports are ordered by event time, so late ones take their own place. Each hour is
-    reduced to its first and last report and the changes between them. What is left out
-    repeats the report before it, so comparing the rest finds all changes.
+    reduced to its first and last report and the changes between them. Whatever is left
+    out repeats the report before it.
     """
-    device = [*DEVICE, "state_name"]
-    order = ["timestamp", "inserted_at", "raw_data", "value"]
-    hour = Window.partitionBy(*device, "hour").orderBy(*order)
+    hour = Window.partitionBy(*DEVICE, "state_name", "hour").orderBy(*REPORT_ORDER)
     reports = state_reports(raw).withColumn("hour", hour_of("timestamp"))
     reports = reports.withColumns({"before": F.lag("value").over(hour), "after": F.lead("value").over(hour)})
     matters = F.col("before").isNull() | F.col("after").isNull() | (F.col("before") != F.col("value"))
-    kept = reports.where(matters).select(*device, *order)
-    kept = kept.withColumn("old_value", F.lag("value").over(Window.partitionBy(*device).orderBy(*order)))
-    return kept.where("old_value != value").select(*device, F.col("timestamp").alias("changed_at"), "old_value", F.col("value").alias("new_value"))
+    return reports.where(matters).select(*DEVICE, "state_name", *REPORT_ORDER)
+
+
+def _by_state() -> WindowSpec:
+    return Window.partitionBy(*DEVICE, "state_name").orderBy(*REPORT_ORDER)
+
+
+def state_changes(raw: DataFrame) -> DataFrame:
+    """A log of every change of a device's lock, motion, contact and power state."""
+    reports = telling_reports(raw).withColumn("old_value", F.lag("value").over(_by_state()))
+    changed = reports.where("old_value != value")
+    return changed.select(*DEVICE, "state_name", F.col("timestamp").alias("changed_at"), "old_value", F.col("value").alias("new_value"))
+
+
+def state_durations(raw: DataFrame, as_of: datetime | str, most_days_late: int = 7) -> DataFrame:
+    """Seconds that each device spent in each state, per UTC day.
+
+    A state holds until the device's next report, the last one until ``as_of``. Readings
+    dated after their arrival, or more than ``most_days_late`` days before it, come from
+    a wrong clock and are left out.
+    """
+    late = F.unix_micros("inserted_at") - F.unix_micros("timestamp")
+    reports = telling_reports(raw.where(late.between(0, most_days_late * DAY_MICROS)))
+    until = F.least(F.coalesce(F.lead("timestamp").over(_by_state()), ts_lit(as_of)), ts_lit(as_of))
+    periods = reports.select(*DEVICE, "state_name", F.col("value").alias("state_value"), F.unix_micros("timestamp").alias("start"), F.unix_micros(until).alias("end"))
+    day = lambda micros: F.floor(micros / F.lit(DAY_MICROS))
+    days = periods.where("start < end").withColumn("day", F.explode(F.sequence(day(F.col("start")), day(F.col("end") - 1))))
+    spent = F.least("end", (F.col("day") + 1) * DAY_MICROS) - F.greatest("start", F.col("day") * DAY_MICROS)
+    sums = days.groupBy(F.date_from_unix_date(F.col("day").cast("int")).alias("date"), *DEVICE, "state_name", "state_value")
+    return sums.agg((F.sum(spent) / 1_000_000).alias("seconds"))
+
+
+def registry(raw: DataFrame) -> DataFrame:
+    """Every physical device with the name and firmware its payloads carry.
+
+    Spellings of a MAC that differ in colons or case are one device. Name and firmware
+    each come from the reading that arrived last among those that carry them.
+    """
+    payload = J.parse(F.col("raw_data"))
+    readings = raw.where("device_mac != 'unknown'").select(*DEVICE, "timestamp", "inserted_at", "raw_data", payload.alias("payload"))
+
+    def carried(key: str) -> Column:
+        value = J.field(F.col("payload"), f"$.context.{key}")
+        text = F.when(J.is_object(F.col("payload")) & J.is_string(value), F.try_variant_get(value, "$", "string"))
+        return F.nullif(text, F.lit(""))
+
+    readings = readings.withColumns({"name": carried("deviceName"), "firmware": carried("firmwareVersion")})
+    newest = lambda column: F.max_by(column, F.when(F.col(column).isNotNull(), F.struct("inserted_at", "timestamp", "raw_data")))
+    return readings.groupBy(F.translate("device_mac", f"{ascii_lowercase}:", ascii_uppercase).alias("device_id")).agg(
+        F.sort_array(F.collect_set("device_mac")).alias("device_macs"),
+        F.sort_array(F.collect_set("device_type")).alias("device_types"),
+        newest("name").alias("device_name"),
+        newest("firmware").alias("firmware_version"),
+        F.min("inserted_at").alias("first_seen"),
+        F.max("inserted_at").alias("last_seen"),
+    )
 
 
 def battery_forecast(hourly: DataFrame) -> DataFrame:

@@ -94,6 +94,16 @@ def state_changes(spark: SparkSession, root: str) -> DataFrame:
     return D.state_changes(_input(spark, root, "sensor_raw_data"))
 
 
+def state_durations(spark: SparkSession, root: str, as_of=ROLLUP_AS_OF) -> DataFrame:
+    """How long each door stood open, each lock was unlocked and each switch was on per day."""
+    return D.state_durations(_input(spark, root, "sensor_raw_data"), as_of)
+
+
+def device_registry(spark: SparkSession, root: str) -> DataFrame:
+    """Write the register of physical devices with their names, and return it."""
+    return _stored(D.registry(T.spread(_input(spark, root, "sensor_raw_data"))), new_workspace(spark, "registry") + "/devices")
+
+
 def battery_forecast(spark: SparkSession, root: str) -> DataFrame:
     """How many days each device's battery has left, from hours counted once."""
     return D.battery_forecast(P.repaired_hours(_input(spark, root, "sensor_hourly_stats")))

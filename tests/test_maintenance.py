@@ -114,6 +114,50 @@ def test_state_changes_of_one_dominant_device(spark):
     assert counted(devices.state_changes(raw_rows(spark, rows).repartition(5))) == changes(rows)
 
 
+def test_state_durations(spark, odd, readings):
+    as_of, reports = datetime(2025, 6, 30), defaultdict(list)
+    for row in readings:
+        for name in devices.STATES:
+            if row[name] and timedelta(0) <= row["inserted_at"] - row["timestamp"] <= timedelta(days=7):
+                reports[row["device_mac"], row["device_type"], name].append((row["timestamp"], row["inserted_at"], row["raw_data"], row[name]))
+    expected = defaultdict(timedelta)
+    for key, own in reports.items():
+        own.sort()
+        for (start, *_, value), end in zip(own, [*(report[0] for report in own[1:]), as_of]):
+            while start < min(end, as_of):
+                stop = min(end, as_of, datetime.combine(start.date() + timedelta(days=1), datetime.min.time()))
+                expected[start.date(), *key, value] += stop - start
+                start = stop
+    found = {tuple(row)[:5]: row["seconds"] for row in maintenance.state_durations(spark, odd).collect()}
+    assert found == {key: pytest.approx(spent.total_seconds()) for key, spent in expected.items()}
+
+
+def test_device_registry(spark, odd, readings):
+    own = defaultdict(list)
+    for row in readings:
+        if row["device_mac"] != "unknown":
+            own["".join(c.upper() if "a" <= c <= "z" else c for c in row["device_mac"] if c != ":")].append(row)
+
+    def newest(rows, key):
+        carrying = []
+        for row in rows:
+            payload = json.loads(row["raw_data"])
+            context = payload.get("context") if isinstance(payload, dict) else None
+            value = context.get(key) if isinstance(context, dict) else None
+            if isinstance(value, str) and value:
+                carrying.append((row["inserted_at"], row["timestamp"], row["raw_data"], value))
+        return max(carrying)[3] if carrying else None
+
+    found = maintenance.device_registry(spark, odd).collect()
+    assert len(found) == len(own) and any(len(row["device_macs"]) > 1 for row in found)
+    for row in found:
+        rows = own[row["device_id"]]
+        assert row["device_macs"] == sorted({r["device_mac"] for r in rows}) and row["device_types"] == sorted({r["device_type"] for r in rows})
+        assert (row["device_name"], row["firmware_version"]) == (newest(rows, "deviceName"), newest(rows, "firmwareVersion"))
+        times = [r["inserted_at"] for r in rows]
+        assert (row["first_seen"], row["last_seen"]) == (min(times), max(times))
+
+
 def test_battery_forecast(spark, odd, hours):
     series = defaultdict(list)
     for row in last_written(hours):
