@@ -24,7 +24,7 @@ DAY_MICROS = 86_400_000_000
 LEAST_DRAIN = 0.01
 
 
-def _identity() -> list[Column]:
+def reading_identity() -> list[Column]:
     """128 bits that tell readings apart by all columns but their arrival, NULLs included."""
     columns = [part for c in schemas.RAW_COLUMNS if c != "inserted_at" for part in (F.col(c).isNull(), F.col(c))]
     return [F.xxhash64(*columns).alias("_id1"), F.xxhash64(F.lit("second"), *columns).alias("_id2")]
@@ -37,7 +37,7 @@ def outages(raw: DataFrame, minutes: int = 60) -> DataFrame:
     stretch of ``minutes`` are closer than that, so the first and the last arrival of
     each stretch tell all outages.
     """
-    arrivals = raw.groupBy(*DEVICE, *_identity()).agg(F.min("inserted_at").alias("at"))
+    arrivals = raw.groupBy(*DEVICE, *reading_identity()).agg(F.min("inserted_at").alias("at"))
     stretch = F.floor(F.unix_micros("at") / F.lit(minutes * 60_000_000)).alias("stretch")
     stretches = arrivals.groupBy(*DEVICE, stretch).agg(F.min("at").alias("first"), F.max("at").alias("last"))
     before = F.lag("last").over(Window.partitionBy(*DEVICE).orderBy("stretch"))

@@ -6,6 +6,8 @@ input tables, writes its tables below ``spark.checkpoint.dir`` and returns a Dat
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,12 +15,18 @@ from sensorflow.operators import devices as D
 from sensorflow.operators import explores as X
 from sensorflow.operators import messages as M
 from sensorflow.operators import repair as P
+from sensorflow.operators import requests as Q
 from sensorflow.operators import rollups
+from sensorflow.operators import temperatures
+from sensorflow.plans import refresh
 from sensorflow.plans.jobs import ROLLUP_AS_OF
 from sensorflow.session import configure, new_workspace
 from sensorflow.sources import tables as T
 
 
+FORECAST_AS_OF = "2025-06-28T18:00:00Z"
+
+
 def _input(spark: SparkSession, root: str, name: str) -> DataFrame:
     return T.read_input(configure(spark), root, name)
 
@@ -119,3 +127,23 @@ def daily_display_by_week(spark: SparkSession, root: str, as_of=ROLLUP_AS_OF) ->
     """Daily statistics per week and device type as the dashboard displays them."""
     dimensions = {"date_week": X.timeframe("date", "week"), "device_type": F.col("device_type")}
     return X.stats_display(rollups.daily_stats(X.exact(_input(spark, root, "sensor_hourly_stats")), as_of), dimensions, X.DAILY_MEASURES)
+
+
+def backfill_days(spark: SparkSession, root: str, first: date = date(2025, 6, 9), days: int = 7, as_of=ROLLUP_AS_OF) -> DataFrame:
+    """Load some days of raw readings again from the captured requests, and bring the
+    hourly, daily and latest tables in line; returns the daily table."""
+    tables = refresh.Tables.create(spark, new_workspace(spark, "backfill"))
+    tables.seed(_input(spark, root, "sensor_raw_data"), _input(spark, root, "sensor_hourly_stats"))
+    requests = T.spread(_input(spark, root, "webhook_requests"))
+    refresh.backfill(tables, Q.raw_rows(Q.ingest(requests)), [first + timedelta(days=k) for k in range(days)], as_of)
+    return tables.daily()
+
+
+def temperature_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Readings far out of line with the device's own preceding day."""
+    return temperatures.anomalies(_input(spark, root, "sensor_raw_data"))
+
+
+def temperature_forecast(spark: SparkSession, root: str, as_of=FORECAST_AS_OF) -> DataFrame:
+    """Each device's hourly temperature over the next 24 hours."""
+    return temperatures.forecast(P.repaired_hours(_input(spark, root, "sensor_hourly_stats")), as_of)

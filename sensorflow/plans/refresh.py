@@ -99,3 +99,17 @@ def run_refresh(tables: Tables, batch: DataFrame, as_of: datetime | str, load_id
     refresh_hourly(tables, batch, as_of)
     rebuild_daily(tables, as_of)
     rebuild_latest(tables, as_of)
+
+
+def backfill(tables: Tables, readings: DataFrame, days: list[date], as_of: datetime | str, load_id: str = "backfill") -> None:
+    """Replace the raw readings of ``days`` with ``readings`` and bring the other tables in line.
+
+    Readings of other days are left out. The hourly rows of the same days are computed
+    anew, also for devices that have none any more; other days stay as they are.
+    """
+    T.replace_raw_days(readings, tables.path("raw"), days, tables.path("backfill"), load_id)
+    raw = T.read_table(tables.spark, tables.path("raw"), "raw", days=days)
+    hours = rollups.hourly_stats(raw, as_of).checkpoint(eager=True)
+    T.replace_days(hours, tables.path("hourly"), "hourly", days)
+    rebuild_daily(tables, as_of)
+    rebuild_latest(tables, as_of)

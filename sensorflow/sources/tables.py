@@ -145,6 +145,20 @@ def replace_days(df: DataFrame, path: str, kind: str, days: list[date]) -> None:
         empty.write.mode("overwrite").parquet(f"{path}/{day_col or 'date'}={day}")
 
 
+def replace_raw_days(df: DataFrame, path: str, days: list[date], staging: str, load_id: str) -> None:
+    """Replace all raw readings of ``days``, whichever load wrote them, with those in ``df``.
+
+    The rows are first written to ``staging``, so that each day is read once. Days
+    without rows are left empty. A repeated run gives the same table.
+    """
+    write_table(df.where(day_of("timestamp").isin(days)), staging, "raw", "overwrite", load_id)
+    staged = df.sparkSession.read.schema(table_schema("raw")).parquet(staging)
+    for day in days:
+        rows = staged.where(F.col("event_date") == F.lit(day)).drop("event_date")
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy("load_id").parquet(f"{path}/event_date={day}")
+
+
 def table_schema(kind: str) -> StructType:
     schema, _, day_col = LAYOUTS[kind]
     fields = list(schema.fields)
