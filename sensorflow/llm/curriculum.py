@@ -99,9 +99,13 @@ def plan(documents: DataFrame, *, text: str = "text", source: str = "source", ca
 
 
 def in_training_order(planned: DataFrame) -> DataFrame:
-    """The planned documents sorted over all partitions by their first position; those never taken last."""
+    """The planned documents sorted over all partitions by their first position; those never taken last.
+
+    A hash divides documents of equal position, such as all that are never taken.
+    """
     first = F.coalesce(F.get("copies", F.lit(0))["position"], F.lit(2.0))
-    return planned.withColumn("first_position", first).repartitionByRange("first_position").sortWithinPartitions("first_position")
+    order = ["first_position", F.xxhash64("row")]
+    return planned.withColumn("first_position", first).repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 def mixed(documents: DataFrame, **options) -> DataFrame:
