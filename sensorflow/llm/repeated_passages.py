@@ -6,9 +6,10 @@ document with a smaller id, or further up in the same document.
 1. Every 100-byte string is filed under the least hash of its 37-byte parts, so
    equal strings are filed alike. Neighbouring strings share that part, and
    about one part in 30 bytes is enough for all of them.
-2. Parts that occur once in the corpus cannot belong to a repeat. A bit filter of
-   fixed size passes on the strings of the others; what it passes by mistake is
-   only compared in vain.
+2. Parts that occur once in the corpus cannot belong to a repeat. A bit filter that
+   grows with the number of the others passes on their strings. Where so many
+   parts repeat that the largest filter lets others through too, these are taken
+   out by a join.
 3. Stretches of such strings meet by their part. Equal stretches are settled by
    the smallest document id, on their hashes alone. Only where a part has several
    different stretches are their bytes gathered, once each, and joined into one text whose
@@ -43,7 +44,8 @@ from sensorflow.llm.text import Block, SpanHash, mix, seen_before, text_blocks
 LENGTH = 100
 SPREAD = 64  # parts per string, a power of 2
 PART = LENGTH - SPREAD + 1
-FILTER_BITS = 27
+BITS_PER_PART = 8
+FILTER_BITS = 28  # the largest filter has 2 ** 28 bits, which is 32 MB
 JOINED_BYTES = 1 << 17
 CROWD = 1000  # different stretches that are compared around one part
 _FULL = np.uint64((1 << 64) - 1)
@@ -84,18 +86,18 @@ def chosen_parts(block: Block) -> tuple[np.ndarray, None]:
     return parts[most == parts].view(np.int64), None
 
 
-def _bit(parts: np.ndarray) -> np.ndarray:
-    """A part's place in the filter, from its low bits: the high ones of least hashes are mostly 0, the lowest is always 1."""
-    return (parts >> np.uint64(1)).astype(np.int64) & ((1 << FILTER_BITS) - 1)
+def part_filter(parts: DataFrame) -> tuple[np.ndarray, bool]:
+    """Bits of all hashes in the ``part`` column of a stored table, and whether there is room for them.
 
-
-def part_filter(parts: DataFrame) -> np.ndarray:
-    """Bits of all hashes in the ``part`` column, 16 MB at any corpus size."""
-    place = parts.select(F.shiftright("part", 1).bitwiseAND(F.lit((1 << FILTER_BITS) - 1)).alias("bit"))
+    A part's place comes from its low bits: the high ones of least hashes are mostly 0, the lowest is always 1.
+    """
+    wanted = parts.count() * BITS_PER_PART
+    size = 1 << min(max(wanted.bit_length(), 20), FILTER_BITS)
+    place = parts.select(F.shiftright("part", 1).bitwiseAND(F.lit(size - 1)).alias("bit"))
     groups = place.groupBy(F.shiftright("bit", 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, int(bit & 63))")).alias("bits")).toArrow()
-    bits = np.zeros(1 << (FILTER_BITS - 6), np.int64)
+    bits = np.zeros(size >> 6, np.int64)
     bits[groups.column("at").to_numpy()] = groups.column("bits").to_numpy()
-    return bits
+    return bits, wanted <= size
 
 
 def _runs(at: np.ndarray, *same: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -111,7 +113,7 @@ def _runs(at: np.ndarray, *same: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _likely(least: np.ndarray, bits: np.ndarray) -> np.ndarray:
     """Starts of the strings whose least part is in the filter."""
-    bit = _bit(least)
+    bit = (least >> np.uint64(1)).astype(np.int64) & (len(bits) * 64 - 1)
     return np.flatnonzero((least > 0) & (bits[bit >> 6] >> (bit & 63) & 1 == 1))
 
 
@@ -208,7 +210,8 @@ def without_crowds(texts: DataFrame, crowds: DataFrame, crowd: int = CROWD) -> D
     texts, crowds = stored(texts, "compared-stretches"), small_side(crowds)
     many = texts.join(crowds, "part", "left_semi")
     parts = many.select("stretch").mapInArrow(_parts_of_stretches, "part long, stretches long").groupBy("part").agg(F.sum("stretches").alias("stretches"))
-    crowded = texts.sparkSession.sparkContext.broadcast(part_filter(parts.where(F.col("stretches") > crowd)))
+    bits, _ = part_filter(stored(parts.where(F.col("stretches") > crowd), "crowded-parts"))
+    crowded = texts.sparkSession.sparkContext.broadcast(bits)
     again = many.select("key", "first", "stretch").mapInArrow(partial(_filed_again, crowded=crowded), "part long, key long, first long, at long, stretch binary")
     return stored(texts.join(crowds, "part", "left_anti").select(*again.columns).union(again), "filed-stretches")
 
@@ -337,13 +340,17 @@ def repeats(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
         F.xxhash64(documents[doc_id], documents[text]).alias("document"), F.coalesce(documents[doc_id], F.lit(largest)).alias("doc_id"), documents[text].alias("text")
     )
     share = documents.sparkSession.sparkContext.broadcast
-    passed = share(part_filter(counted(rows.select("text"), chosen_parts, lower=False).where("count > 1").withColumnRenamed("key", "part")))
+    repeated = stored(counted(rows.select("text"), chosen_parts, lower=False).where("count > 1").select(F.col("key").alias("part")), "repeated-parts")
+    bits, roomy = part_filter(repeated)
+    passed = share(bits)
     schema = "document long, doc_id long, part long, key long, begin long, end long"
     found = stored(rows.mapInArrow(partial(_stretches, passed=passed), schema), "stretches")
+    if not roomy:
+        found = stored(found.where("part is null").unionByName(found.join(repeated, "part", "left_semi")), "repeated-stretches")
 
     first = stored(found.where("part is not null").groupBy("part", "key").agg(F.min("doc_id").alias("first")), "distinct-stretches")
     several = stored(first.groupBy("part").agg(F.count("*").alias("stretches")).where("stretches > 1"), "compared-parts")
-    compared = share(part_filter(several))
+    compared = share(part_filter(several)[0])
     texts = rows.select("text").mapInArrow(partial(_stretch_bytes, passed=passed, compared=compared), "part long, key long, stretch binary")
     texts = texts.dropDuplicates(["key"]).join(first.select("key", "first"), "key").select("part", "key", "first", F.lit(0).cast("long").alias("at"), "stretch")
     crowds = several.where(F.col("stretches") > crowd).select("part")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 
+import pytest
+
 from sensorflow.llm import repeated_passages
 from tests.llm.texts import ODD_TEXTS, edited, prose
 
@@ -25,7 +27,10 @@ def cleaned(texts: dict[int, str | None]) -> dict[int, tuple]:
     return out
 
 
-def test_removal_equals_a_full_search(spark):
+@pytest.mark.parametrize("bits", [repeated_passages.FILTER_BITS, 7])
+def test_removal_equals_a_full_search(spark, monkeypatch, bits):
+    """With a filter that has room, and with one that passes nearly everything."""
+    monkeypatch.setattr(repeated_passages, "FILTER_BITS", bits)
     passage, other = prose(1, 40), prose(2, 60)
     texts = [*ODD_TEXTS, "a" * 99, "ab" * 150, "é" * 120, passage[:99], passage[:100], passage[:101], passage + passage]
     for k in range(12):
