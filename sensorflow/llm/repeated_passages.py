@@ -44,7 +44,8 @@ from sensorflow.llm.text import Block, SpanHash, mix, seen_before, text_blocks
 LENGTH = 100
 SPREAD = 64  # parts per string, a power of 2
 PART = LENGTH - SPREAD + 1
-BITS_PER_PART = 8
+BITS_PER_PART = 64  # in a filter that may still grow
+FEWEST_BITS = 8  # with less room for each part, the filter passes too much
 FILTER_BITS = 28  # the largest filter has 2 ** 28 bits, which is 32 MB
 JOINED_BYTES = 1 << 17
 CROWD = 1000  # different stretches that are compared around one part
@@ -91,13 +92,13 @@ def part_filter(parts: DataFrame) -> tuple[np.ndarray, bool]:
 
     A part's place comes from its low bits: the high ones of least hashes are mostly 0, the lowest is always 1.
     """
-    wanted = parts.count() * BITS_PER_PART
-    size = 1 << min(max(wanted.bit_length(), 20), FILTER_BITS)
+    count = parts.count()
+    size = 1 << min(max((count * BITS_PER_PART).bit_length(), 20), FILTER_BITS)
     place = parts.select(F.shiftright("part", 1).bitwiseAND(F.lit(size - 1)).alias("bit"))
     groups = place.groupBy(F.shiftright("bit", 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, int(bit & 63))")).alias("bits")).toArrow()
     bits = np.zeros(size >> 6, np.int64)
     bits[groups.column("at").to_numpy()] = groups.column("bits").to_numpy()
-    return bits, wanted <= size
+    return bits, count * FEWEST_BITS <= size
 
 
 def _runs(at: np.ndarray, *same: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
