@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorflow.llm.store import small_side, stored
-from sensorflow.llm.text import BLOCK_BYTES, Block, SpanHash, find_words, mix, text_blocks
+from sensorflow.llm.text import BLOCK_BYTES, Block, find_words, mix, span_hashes, text_blocks
 
 MIN_COUNT = 10
 # A phrase is dropped if a longer one has this percentage of its count.
@@ -76,7 +76,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each block's distinct words with their counts, and a NULL word with the number of all."""
     for language, block in _by_language(batches):
         words = find_words(block)
-        hashes, first, counts = np.unique(SpanHash(block.data)(words.starts, words.ends), return_index=True, return_counts=True)
+        hashes, first, counts = np.unique(span_hashes(block.data, words.starts, words.ends), return_index=True, return_counts=True)
         text = block.data.tobytes()
         found = [text[start:end].decode() for start, end in zip(words.starts[first].tolist(), words.ends[first].tolist())]
         columns = [pa.array([language] * (len(found) + 1)), pa.array([*found, None], pa.string())]
@@ -149,7 +149,7 @@ def _automata(batches: Iterator[pa.RecordBatch], ranges: int, most_words: int) -
         words = find_words(block)
         closed = np.cumsum(block.data == 10)
         own = pieces + closed[words.starts] + words.row_of() if len(words.starts) else closed[:0]
-        waiting.setdefault(language, []).append((SpanHash(block.data)(words.starts, words.ends), own))
+        waiting.setdefault(language, []).append((span_hashes(block.data, words.starts, words.ends), own))
         pieces += int(closed[-1]) + block.rows + 1 if len(closed) else 1
         size += len(own)
         if size >= most_words:

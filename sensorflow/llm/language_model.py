@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorflow.llm.store import stored
-from sensorflow.llm.text import Block, SpanHash, find_words, row_sums, text_blocks
+from sensorflow.llm.text import Block, find_words, row_sums, span_hashes, text_blocks
 
 DEPTH = 5
 TOP = 2  # contexts of up to so many bytes are mixed on the driver
@@ -104,7 +104,7 @@ def word_keys(block: Block) -> tuple[np.ndarray, np.ndarray]:
     keys = np.full(len(words.starts) + block.rows, END_WORD, np.int64)
     inside = np.ones(len(keys), bool)
     inside[bounds[1:] - 1] = False
-    keys[inside] = SpanHash(block.data)(words.starts, words.ends).view(np.int64)
+    keys[inside] = span_hashes(block.data, words.starts, words.ends).view(np.int64)
     return keys, bounds
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sensorflow.llm.text import Block, SpanHash, find_lines, find_words, mix, row_sums, seen_before, text_blocks
+from sensorflow.llm.text import Block, find_lines, find_words, mix, row_sums, seen_before, span_hashes, span_sums, text_blocks
 
 SAMPLE = 6000
 # Longer documents are cut into chains of this many lines for the fit alone.
@@ -51,14 +51,11 @@ def line_features(block: Block) -> Lines:
     begins, ends, first, last, row = find_lines(block, words)
     empty = np.setdiff1d(np.arange(block.rows), row)
     length = (ends - begins).astype(float)
-    shares = []
-    for kind in range(_KINDS.shape[1]):
-        total = np.concatenate([[0], np.cumsum(_KINDS[:, kind][block.data], dtype=np.float64)])
-        shares.append((total[ends] - total[begins]) / length)
-    again = seen_before(SpanHash(block.data)(begins, ends) ^ mix(row.astype(np.uint64) + np.uint64(1)))
+    shares = [span_sums(block.data, kind, begins, ends) / length for kind in _KINDS.T]
+    again = seen_before(span_hashes(block.data, begins, ends) ^ mix(row.astype(np.uint64) + np.uint64(1)))
     n_words = last - first
     # A word right after itself.
-    hashes = SpanHash(block.data)(words.starts, words.ends)
+    hashes = span_hashes(block.data, words.starts, words.ends)
     double = np.concatenate([[0, 0], np.cumsum(hashes[1:] == hashes[:-1])])[: len(hashes) + 1]
     doubled = (double[last] - double[first + 1]) / n_words
     own = np.stack([*shares, again, doubled, np.log1p(n_words), np.log1p(length / np.maximum(n_words, 1))], 1)

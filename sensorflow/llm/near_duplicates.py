@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from sensorflow.llm.components import components
 from sensorflow.llm.store import small_side, stored
-from sensorflow.llm.text import Block, SpanHash, find_words, mix, row_sums, text_blocks, windows
+from sensorflow.llm.text import Block, find_words, mix, row_sums, span_hashes, text_blocks, windows
 
 WORDS_PER_SHINGLE = 5
 MIN_PERCENT = 80
@@ -49,7 +49,7 @@ _SEEDS = np.random.default_rng(31).integers(0, 1 << 63, (2, REGISTERS), dtype=np
 def shingle_sets(block: Block, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of each row's distinct shingles, ascending, and where each row's begin."""
     words = find_words(block)
-    hashes = SpanHash(block.data)(words.starts, words.ends)
+    hashes = span_hashes(block.data, words.starts, words.ends)
     keys, first = windows(words, hashes, size)
     bounds = np.searchsorted(first, words.rows)
     sets = []

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sensorflow.llm.text import Block, SpanHash, find_lines, find_words, mix, repeated, row_sums, seen_before, text_blocks, windows
+from sensorflow.llm.text import Block, find_lines, find_words, mix, repeated, row_sums, seen_before, span_hashes, span_sums, text_blocks, windows
 
 MIN_WORDS = 50
 MAX_REPEAT_WORD_PERCENT = 50
@@ -30,6 +30,7 @@ LINE_LIMIT = 0.20
 
 _SYMBOLS = np.zeros(256, bool)
 _SYMBOLS[list(b"#*$%&|<>")] = True
+_FIRST_BYTES = (np.arange(256) & 0xC0) != 0x80  # of characters in UTF-8
 
 MEASURES = {
     "n_words": pa.int64(),
@@ -55,17 +56,14 @@ def _covered(flags: np.ndarray, first: np.ndarray, size: int, n_words: int) -> n
 
 def measure_block(block: Block) -> dict[str, np.ndarray]:
     """All measures of each text of a block."""
-    words, spans = find_words(block), SpanHash(block.data)
-    chars = (block.data & 0xC0) != 0x80  # first bytes of characters
-    char_total = np.zeros(len(chars) + 1, np.int64)
-    np.cumsum(chars, out=char_total[1:])
-    word_chars = char_total[words.ends] - char_total[words.starts]
+    words = find_words(block)
+    word_chars = span_sums(block.data, _FIRST_BYTES, words.starts, words.ends)
     total = row_sums(word_chars, words.rows)
-    out = {"n_words": words.counts, "word_chars": total, "n_symbols": block.per_row(_SYMBOLS[block.data])}
+    out = {"n_words": words.counts, "word_chars": total, "n_symbols": block.per_row(_SYMBOLS)}
     share = lambda part: part / np.maximum(total, 1)
 
     begins, ends, first_word, last_word, row = find_lines(block, words)
-    keys = spans(begins, ends) ^ mix(row.astype(np.uint64) + np.uint64(1))
+    keys = span_hashes(block.data, begins, ends) ^ mix(row.astype(np.uint64) + np.uint64(1))
     again = seen_before(keys)
     line_rows = np.searchsorted(row, np.arange(block.rows + 1))
     out["n_dup_lines"] = row_sums(again, line_rows)
@@ -74,7 +72,7 @@ def measure_block(block: Block) -> dict[str, np.ndarray]:
 
     # A run that repeats consists of three-word runs that repeat, so longer
     # runs are looked up only where those do.
-    hashes, rows = spans(words.starts, words.ends), words.row_of().astype(np.uint64)
+    hashes, rows = span_hashes(block.data, words.starts, words.ends), words.row_of().astype(np.uint64)
     keys, first = windows(words, hashes, 3)
     flags = repeated(keys ^ mix(rows[first] + np.uint64(1)))
     inside = _covered(flags, first, 3, len(hashes))

@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 BLOCK_BYTES = 1 << 20
+STEP = 1 << 16
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -38,9 +39,9 @@ class Block:
     def rows(self) -> int:
         return len(self.offsets) - 1
 
-    def per_row(self, flags: np.ndarray) -> np.ndarray:
-        """Sum of a per-byte array over each row."""
-        return row_sums(flags, self.offsets)
+    def per_row(self, values: np.ndarray) -> np.ndarray:
+        """Sum of ``values[byte]`` over the bytes of each row."""
+        return span_sums(self.data, values, self.offsets[:-1], self.offsets[1:])
 
 
 def row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -80,29 +81,73 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 @cache
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse modulo 2**64."""
+def _powers(base: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of ``base`` modulo 2**64: the first ``STEP`` ones, and every ``STEP``-th one."""
     out = []
-    for base in (int(_BASE), pow(int(_BASE), -1, 1 << 64)):
-        factors = np.full(size, base, np.uint64)
+    for factor in (base, pow(base, STEP, 1 << 64)):
+        factors = np.full(STEP, factor, np.uint64)
         factors[0] = 1
         out.append(np.multiply.accumulate(factors))
     return out[0], out[1]
 
 
 class SpanHash:
-    """Rolling hash: the 64-bit hash of any byte range in constant time."""
+    """Rolling hash: the 64-bit hash of any byte range in constant time.
+
+    It keeps 8 bytes for each byte of the data.
+    """
 
     def __init__(self, data: np.ndarray):
-        size = 1 << max(16, int(len(data) + 1).bit_length())
-        self.up, self.down = _powers(size)
+        near, far = _powers(int(_BASE))
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE_CODES[data] * self.up[: len(data)], out=self.sums[1:])
-        if size > 1 << 22:  # do not keep tables made for one very long text
-            _powers.cache_clear()
+        for at in range(0, len(data), STEP):
+            codes = _BYTE_CODES[data[at : at + STEP]]
+            codes *= near[: len(codes)]
+            codes *= far[at // STEP]
+            codes[:1] += self.sums[at : at + 1]
+            np.cumsum(codes, out=self.sums[at + 1 : at + 1 + len(codes)])
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return mix((self.sums[ends] - self.sums[starts]) * self.down[starts] + (ends - starts).astype(np.uint64))
+        near, far = _powers(pow(int(_BASE), -1, 1 << 64))
+        down = near[starts % STEP] * far[starts // STEP]
+        return mix((self.sums[ends] - self.sums[starts]) * down + (ends - starts).astype(np.uint64))
+
+
+def pieces(starts: np.ndarray, ends: np.ndarray, limit: int = BLOCK_BYTES) -> Iterator[slice]:
+    """Runs of byte ranges that lie within ``limit`` bytes, or one longer range each.
+
+    The ranges ascend and do not overlap. Work on one run at a time needs memory
+    for the run only, however long the text is.
+    """
+    at = 0
+    while at < len(starts):
+        last = max(at + 1, int(np.searchsorted(ends, starts[at] + limit, "right")))
+        yield slice(at, last)
+        at = last
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """``SpanHash`` of ranges that ascend and do not overlap, such as words or lines."""
+    out = np.zeros(len(starts), np.uint64)
+    for run in pieces(starts, ends):
+        begin = starts[run.start]
+        out[run] = SpanHash(data[begin : ends[run.stop - 1]])(starts[run] - begin, ends[run] - begin)
+    return out
+
+
+def span_sums(data: np.ndarray, values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Sum of ``values[byte]`` over the bytes of ranges that ascend and do not overlap."""
+    out = np.zeros(len(starts), np.float64 if values.dtype.kind == "f" else np.int64)
+    for run in pieces(starts, ends):
+        begin = starts[run.start]
+        part = values[data[begin : ends[run.stop - 1]]]
+        if run.stop - run.start == 1:
+            out[run] = part.sum(dtype=out.dtype)
+        else:
+            total = np.zeros(len(part) + 1, out.dtype)
+            np.cumsum(part, out=total[1:], dtype=out.dtype)
+            out[run] = total[ends[run] - begin] - total[starts[run] - begin]
+    return out
 
 
 @dataclass
