@@ -12,7 +12,8 @@ similarity of 0.8 or more. Groups are the connected components of these links.
 4. Each bucket has one class as its pivot, and each class is compared with the
    pivot it shares most bands with and with the most central one. That links a group of any size with as many
    comparisons as it has members. What is still apart afterwards is compared
-   across the groups of the bucket.
+   across the groups of the bucket, without pairs that differ in too many shingles
+   which only one group has.
 5. A pair is first estimated from its equal registers, corrected for chance
    collisions, and then confirmed on the full sets.
 
@@ -42,6 +43,8 @@ MANTISSA_BITS = 8
 # Pairs estimated this far below the threshold are dropped: four standard
 # deviations of an estimate from 160 registers.
 MARGIN = 0.127
+# Members of a bucket that are compared with all others of it in one task.
+MEMBERS_PER_TASK = 2000
 
 _SEEDS = np.random.default_rng(31).integers(0, 1 << 63, (2, REGISTERS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -147,6 +150,65 @@ def _similar() -> Column:
     return 100 * shared >= MIN_PERCENT * (F.size("set_a") + F.size("set_b") - shared)
 
 
+def own_shingles(groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """``node`` and ``own``: how many shingles of a class are in no other group of ``groups``.
+
+    A shingle counts for two classes of its group at most. The others have more
+    shingles of their own than stated, never fewer.
+    """
+    every = sets.join(groups, sets["set_key"] == groups["node"]).select("node", "component", F.explode("shingles").alias("shingle"))
+    found = every.groupBy("shingle").agg(*[f(c).alias(f"{name}_{c}") for c in ("node", "component") for name, f in (("least", F.min), ("greatest", F.max))])
+    alone = found.where("least_component = greatest_component")
+    return alone.select(F.explode(F.array_distinct(F.array("least_node", "greatest_node"))).alias("node")).groupBy("node").agg(F.count("*").alias("own"))
+
+
+def links_between_groups(placed: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between classes that share a bucket but are in different groups so far.
+
+    ``placed`` has a row for each ``bucket`` and ``node``, with the node's
+    ``component`` and the ``largest`` one of the bucket.
+
+    Pages of one template fill buckets without being near-duplicates. Let two
+    classes have ``u`` and ``v`` shingles that no other group has, and at most
+    ``m`` in common. Their similarity is at most ``m / (m + u + v)``. At 0.8 that
+    leaves ``u + v <= m / 4``, so one of them has to be light: at most ``m / 8`` of
+    its own. Classes are compared with light ones alone, and those with more than
+    ``m / 4`` of their own with nothing. No possible link is left out.
+    """
+    groups = placed.select("node", "component").distinct()
+    shares = classes.select(F.col("set_key").alias("node"), F.col("n_shingles").alias("size")).join(own_shingles(groups, sets), "node", "left")
+    shares = shares.select("node", F.coalesce("own", F.lit(0)).alias("own"), (F.col("size") - F.coalesce("own", F.lit(0))).alias("common"))
+    spare = 100 - MIN_PERCENT
+    placed = placed.join(shares, "node").where(MIN_PERCENT * F.col("own") <= spare * F.col("common"))
+    placed = placed.withColumn("light", 2 * MIN_PERCENT * F.col("own") <= spare * F.col("common"))
+
+    # Crowded buckets are dealt over several tasks: each left row goes to one of
+    # them, and the right rows to all.
+    crowds = placed.groupBy("bucket").agg(F.ceil(F.count("*") / MEMBERS_PER_TASK).alias("tasks"), F.bool_or("light").alias("any_light"), (F.min("component") != F.max("component")).alias("apart"))
+    placed = stored(placed.join(crowds.where("any_light and apart"), "bucket"), "members-to-compare")
+    left = placed.where("component != largest").withColumn("task", F.pmod(F.xxhash64("node"), F.col("tasks")))
+    right = placed.withColumn("task", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tasks") - 1)))
+    right = right.withColumn("meets", F.explode(F.when(F.col("light"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))))
+
+    side = lambda rows, name, *more: (
+        rows.select("bucket", "task", *more, *[F.col(c).alias(f"{c}_{name}") for c in ("component", "own", "common")], (F.col("component") == F.col("largest")).alias(f"largest_{name}"), F.col("node").alias(name))
+        .join(_side(classes, name), name)
+        .join(classes.select(F.col("set_key").alias(name), F.col("buckets").alias(f"buckets_{name}")), name)
+        .join(sets.toDF(name, f"set_{name}"), name)
+    )
+    left = side(left, "a", "light")
+    right = side(right, "b", "meets").withColumnsRenamed({"bucket": "bucket_b", "task": "task_b"})
+    together = (F.col("bucket") == F.col("bucket_b")) & (F.col("task") == F.col("task_b")) & (F.col("light") == F.col("meets"))
+    once = F.col("largest_b") | (F.col("a") < F.col("b"))
+    reachable = MIN_PERCENT * (F.col("own_a") + F.col("own_b")) <= spare * F.least("common_a", "common_b")
+    # The full comparison is part of the join's condition, so that pairs which
+    # are not links never become rows. Similar classes share many buckets, but are
+    # compared in the first of them alone.
+    first_shared = F.get(F.array_intersect("buckets_a", "buckets_b"), F.lit(0)) == F.col("bucket")
+    linked = (F.col("component_a") != F.col("component_b")) & once & reachable & _possible() & first_shared & _similar()
+    return left.join(right, together & linked).select("a", "b")
+
+
 def groups(documents: DataFrame, *, text: str = "text", doc_id: str = "doc_id", words_per_shingle: int = WORDS_PER_SHINGLE) -> DataFrame:
     """One row per document: ``doc_id``, ``text_key``, ``n_shingles``, ``component_id``
     (the smallest id in its group) and ``component`` (a key of the group)."""
@@ -175,28 +237,13 @@ def groups(documents: DataFrame, *, text: str = "text", doc_id: str = "doc_id",
     stars = stars.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     links = stored(stars.where(_similar()).select("a", "b"), "confirmed-links")
 
-    # Buckets that still hold several groups: all members outside the largest
-    # group are compared with the members of other groups.
     found = components(links)
     placed = members.select("bucket", F.col("b").alias("node")).join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     sizes = placed.groupBy("bucket", "component").agg(F.count("*").alias("members")).groupBy("bucket")
     mixed = sizes.agg(F.max(F.struct("members", "component"))["component"].alias("largest"), F.count("*").alias("apart")).where("apart > 1").drop("apart")
     placed = stored(placed.join(mixed, "bucket"), "unlinked-members")
     sets = _shingle_sets(placed.select(F.col("node").alias("set_key")), classes, texts, words_per_shingle)
-    side = lambda rows, name: (
-        rows.select("bucket", F.col("node").alias(name), F.col("component").alias(f"component_{name}"), (F.col("component") == F.col("largest")).alias(f"largest_{name}"))
-        .join(_side(classes, name), name)
-        .join(classes.select(F.col("set_key").alias(name), F.col("buckets").alias(f"buckets_{name}")), name)
-        .join(sets.toDF(name, f"set_{name}"), name)
-    )
-    once = F.col("largest_b") | (F.col("a") < F.col("b"))
-    # The full comparison is part of the join's condition, so that pairs which
-    # are not links never become rows. Similar classes share many buckets, but are
-    # compared in the first of them alone.
-    first_shared = F.get(F.array_intersect("buckets_a", "buckets_b"), F.lit(0)) == F.col("bucket")
-    linked = (F.col("component_a") != F.col("component_b")) & once & _possible() & first_shared & _similar()
-    left, right = side(placed.where("component != largest"), "a"), side(placed, "b")
-    more = left.join(right.withColumnRenamed("bucket", "bucket_b"), (F.col("bucket") == F.col("bucket_b")) & linked).select("a", "b")
+    more = links_between_groups(placed, classes, sets)
     found = components(links.union(more)).withColumnRenamed("node", "set_key")
 
     own = sketches.groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("first")).where("n_shingles > 0")

@@ -43,6 +43,37 @@ def test_groups_equal_all_pairs(spark):
     assert {row["doc_id"]: row["n_shingles"] for row in found} == {i: len(shingles(text, 4)) for i, text in texts.items()}
 
 
+def template_pages(seed: int, own_words: list[int], template_words: int = 200) -> list[str]:
+    """Pages that repeat one template and end in words of their own."""
+    template = prose(seed, template_words)
+    return [template + " " + prose(1000 * seed + at, words, 10**6) for at, words in enumerate(own_words)]
+
+
+def test_template_pages_equal_all_pairs(spark, monkeypatch):
+    """Pages around the threshold, in buckets that are dealt over several tasks."""
+    monkeypatch.setattr(near_duplicates, "MEMBERS_PER_TASK", 7)
+    pages = template_pages(3, [*range(20, 80, 2)] * 2) + template_pages(4, [30] * 25) + template_pages(5, [60] * 40)
+    pages += [edited(page, 5, 1) for page in pages[::4]]
+    texts = dict(enumerate(pages))
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {row["doc_id"]: row["component_id"] for row in near_duplicates.groups(rows, words_per_shingle=4).collect()}
+    assert found == grouped(texts, 4)
+
+
+def test_links_between_groups_equal_all_pairs(spark):
+    """The comparison within buckets alone, before any group is known."""
+    pages = template_pages(6, [*range(0, 60, 3)]) + template_pages(7, [10, 20, 30, 40, 70])
+    sets = [sorted({hash(s) for s in shingles(page, 4)}) for page in pages]
+    everyone = {"bucket": 1, "largest": -1}
+    placed = spark.createDataFrame([{**everyone, "node": i, "component": i} for i in range(len(pages))], "bucket long, node long, component long, largest long")
+    same = [1 << 40] * (near_duplicates.REGISTERS // 4)
+    classes = spark.createDataFrame([(i, len(s), same, [1]) for i, s in enumerate(sets)], "set_key long, n_shingles long, registers array<long>, buckets array<long>")
+    full = spark.createDataFrame(list(enumerate(sets)), "set_key long, shingles array<long>")
+    found = {tuple(sorted(row)) for row in near_duplicates.links_between_groups(placed, classes, full).collect()}
+    alike = lambda a, b: 100 * len({*a} & {*b}) >= 80 * len({*a} | {*b})
+    assert found == {(i, j) for j in range(len(sets)) for i in range(j) if alike(sets[i], sets[j])} != set()
+
+
 def test_one_of_each_group_stays(spark):
     base = prose(1, 90)
     data = [(3, base, "x"), (2, base, "y"), (2, base, "y"), (4, edited(base, 1, 1), "z"), (None, base, "n"), (5, prose(2, 90), "k"), (6, None, "e"), (7, "", "e")]
