@@ -97,12 +97,9 @@ def _sketch(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
         for block in text_blocks(batch.column("text"), lower=True):
             shingles, bounds = shingle_sets(block, size)
             own = registers(shingles, bounds)
-            buckets = np.zeros((block.rows, REGISTERS // ROWS_PER_BAND), np.uint64)
-            for k in range(ROWS_PER_BAND):
-                buckets = mix(buckets * np.uint64(1 << 16) + own[:, k::ROWS_PER_BAND] + np.arange(buckets.shape[1], dtype=np.uint64))
             columns = [batch.column(name).slice(block.first_row, block.rows) for name in ("doc_id", "text_key")]
-            columns += [pa.array(np.diff(bounds)), pa.array(set_keys(shingles, bounds)), _lists(own.view(np.int64)), _lists(buckets)]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_key", "n_shingles", "set_key", "registers", "buckets"])
+            columns += [pa.array(np.diff(bounds)), pa.array(set_keys(shingles, bounds)), _lists(own.view(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_key", "n_shingles", "set_key", "registers"])
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -113,6 +110,17 @@ def _full_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Reco
             yield pa.RecordBatch.from_arrays([pa.array(set_keys(shingles, bounds)), lists], names=["set_key", "shingles"])
 
 
+def band_buckets(registers: str) -> Column:
+    """The buckets of a column of packed registers: one key for each band, equal where all registers of the band are."""
+    bands = REGISTERS // ROWS_PER_BAND
+    buckets = []
+    for band in range(bands):
+        # Registers ``band``, ``band + bands`` and so on have the same place in their 64-bit numbers.
+        own = [F.get(registers, F.lit((band + k * bands) // 4)) for k in range(ROWS_PER_BAND)]
+        buckets.append(F.xxhash64(F.lit(band), *[F.shiftright(packed, 16 * (band % 4)).bitwiseAND(F.lit(0xFFFF)) for packed in own]))
+    return F.array(*buckets)
+
+
 def estimated_similarity(left: str, right: str) -> Column:
     """Jaccard similarity estimated from two columns of packed registers.
 
@@ -133,8 +141,8 @@ def _possible() -> Column:
     return sizes & (estimated_similarity("registers_a", "registers_b") >= MIN_PERCENT / 100 - MARGIN)
 
 
-def _side(classes: DataFrame, side: str) -> DataFrame:
-    return classes.select(F.col("set_key").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("registers").alias(f"registers_{side}"))
+def _side(classes: DataFrame, side: str, *more: str) -> DataFrame:
+    return classes.select(F.col("set_key").alias(side), F.col("n_shingles").alias(f"n_{side}"), *[F.col(c).alias(f"{c}_{side}") for c in ("registers", *more)])
 
 
 def _shingle_sets(keys: DataFrame, classes: DataFrame, texts: DataFrame, size: int) -> DataFrame:
@@ -174,6 +182,10 @@ def links_between_groups(placed: DataFrame, classes: DataFrame, sets: DataFrame)
     leaves ``u + v <= m / 4``, so one of them has to be light: at most ``m / 8`` of
     its own. Classes are compared with light ones alone, and those with more than
     ``m / 4`` of their own with nothing. No possible link is left out.
+
+    Full sets are large and a class is in many buckets. So the first comparison is
+    by registers, and only members that may be similar to another one of the
+    bucket get their sets for the second.
     """
     groups = placed.select("node", "component").distinct()
     shares = classes.select(F.col("set_key").alias("node"), F.col("n_shingles").alias("size")).join(own_shingles(groups, sets), "node", "left")
@@ -187,43 +199,49 @@ def links_between_groups(placed: DataFrame, classes: DataFrame, sets: DataFrame)
     crowds = placed.groupBy("bucket").agg(F.ceil(F.count("*") / MEMBERS_PER_TASK).alias("tasks"), F.bool_or("light").alias("any_light"), (F.min("component") != F.max("component")).alias("apart"))
     placed = stored(placed.join(crowds.where("any_light and apart"), "bucket"), "members-to-compare")
     left = placed.where("component != largest").withColumn("task", F.pmod(F.xxhash64("node"), F.col("tasks")))
+    left = left.withColumn("meets", F.explode(F.when(F.col("light"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))))
     right = placed.withColumn("task", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tasks") - 1)))
-    right = right.withColumn("meets", F.explode(F.when(F.col("light"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))))
 
     side = lambda rows, name, *more: (
         rows.select("bucket", "task", *more, *[F.col(c).alias(f"{c}_{name}") for c in ("component", "own", "common")], (F.col("component") == F.col("largest")).alias(f"largest_{name}"), F.col("node").alias(name))
-        .join(_side(classes, name), name)
-        .join(classes.select(F.col("set_key").alias(name), F.col("buckets").alias(f"buckets_{name}")), name)
-        .join(sets.toDF(name, f"set_{name}"), name)
+        .join(_side(classes, name, "buckets"), name)
     )
-    left = side(left, "a", "light")
-    right = side(right, "b", "meets").withColumnsRenamed({"bucket": "bucket_b", "task": "task_b"})
-    together = (F.col("bucket") == F.col("bucket_b")) & (F.col("task") == F.col("task_b")) & (F.col("light") == F.col("meets"))
+    left = side(left, "a", "meets")
+    right = side(right, "b", "light").withColumnsRenamed({"bucket": "bucket_b", "task": "task_b"})
+    together = (F.col("bucket") == F.col("bucket_b")) & (F.col("task") == F.col("task_b")) & (F.col("meets") == F.col("light"))
     once = F.col("largest_b") | (F.col("a") < F.col("b"))
     reachable = MIN_PERCENT * (F.col("own_a") + F.col("own_b")) <= spare * F.least("common_a", "common_b")
-    # The full comparison is part of the join's condition, so that pairs which
-    # are not links never become rows. Similar classes share many buckets, but are
-    # compared in the first of them alone.
+    # Similar classes share many buckets, but are compared in the first of them alone.
     first_shared = F.get(F.array_intersect("buckets_a", "buckets_b"), F.lit(0)) == F.col("bucket")
-    linked = (F.col("component_a") != F.col("component_b")) & once & reachable & _possible() & first_shared & _similar()
-    return left.join(right, together & linked).select("a", "b")
+    possible = together & (F.col("component_a") != F.col("component_b")) & once & reachable & _possible() & first_shared
+    left = stored(left.join(right, possible, "left_semi"), "members-with-partners")
+    right = stored(right.join(left, possible, "left_semi"), "partners")
+
+    # The full comparison is part of the join's condition, so that pairs which
+    # are not links never become rows.
+    left, right = left.join(sets.toDF("a", "set_a"), "a"), right.join(sets.toDF("b", "set_b"), "b")
+    return left.join(right, possible & _similar()).select("a", "b")
 
 
 def groups(documents: DataFrame, *, text: str = "text", doc_id: str = "doc_id", words_per_shingle: int = WORDS_PER_SHINGLE) -> DataFrame:
     """One row per document: ``doc_id``, ``text_key``, ``n_shingles``, ``component_id``
     (the smallest id in its group) and ``component`` (a key of the group)."""
     texts = documents.select(documents[doc_id].alias("doc_id"), documents[text].alias("text"), F.xxhash64(documents[text]).alias("text_key"))
-    kinds = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, text_key long, n_shingles long, set_key long, registers array<long>, buckets array<long>"
+    kinds = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, text_key long, n_shingles long, set_key long, registers array<long>"
     sketches = stored(texts.mapInArrow(partial(_sketch, size=words_per_shingle), kinds), "sketches")
     classes = stored(sketches.where("n_shingles > 0").drop("doc_id").dropDuplicates(["set_key"]), "classes")
 
-    members = classes.select(F.col("set_key").alias("b"), F.explode("buckets").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
+    # Most buckets have one member. They are counted where the members already are.
+    members = classes.select(F.col("set_key").alias("b"), F.explode(band_buckets("registers")).alias("bucket")).repartition("bucket")
+    shared = members.groupBy("bucket").agg(F.count("b").alias("members")).where("members > 1")
     members = stored(members.join(shared, "bucket"), "bucket-members")
 
     # The text that others were copied from meets most of them, so the class
     # with the largest buckets is the pivot.
-    company = members.groupBy("b").agg(F.sum("members").alias("company"))
+    company = stored(members.groupBy("b").agg(F.sum("members").alias("company")), "company")
+    # Classes without company are done; the others are joined many times.
+    classes = classes.join(small_side(company.select(F.col("b").alias("set_key"))), "set_key", "left_semi")
+    classes = stored(classes.withColumn("buckets", band_buckets("registers")), "classes-with-company")
     pivots = members.join(company, "b").groupBy("bucket").agg(F.max_by("b", F.struct("company", "b")).alias("a"))
     agreed = members.join(pivots, "bucket").where("a != b").groupBy("b", "a").agg(F.count("*").alias("bands"))
     agreed = agreed.join(company.toDF("a", "company"), "a")

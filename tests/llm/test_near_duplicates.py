@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
+
 from sensorflow.llm import near_duplicates
 from tests.llm.texts import ODD_TEXTS, edited, prose
 
@@ -74,6 +76,23 @@ def test_links_between_groups_equal_all_pairs(spark):
     assert found == {(i, j) for j in range(len(sets)) for i in range(j) if alike(sets[i], sets[j])} != set()
 
 
+def test_full_sets_go_to_possible_partners_alone(spark):
+    """Pages put together from the same few passages share buckets and all their shingles, but only one pair is similar."""
+    chosen = np.random.default_rng(5)
+    passages = chosen.integers(1, 1 << 62, (40, 10)).astype(np.uint64)
+    sets = [np.unique(passages[chosen.permutation(40)[:12]]) for _ in range(60)]
+    sets.append(sets[0][:-1])
+    bounds = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
+    packed = near_duplicates.registers(np.concatenate(sets), bounds).view(np.int64).tolist()
+    placed = spark.createDataFrame([(1, i, i, -1) for i in range(len(sets))], "bucket long, node long, component long, largest long")
+    classes = spark.createDataFrame([(i, len(s), packed[i], [1]) for i, s in enumerate(sets)], "set_key long, n_shingles long, registers array<long>, buckets array<long>")
+    full = spark.createDataFrame([(i, s.view(np.int64).tolist()) for i, s in enumerate(sets)], "set_key long, shingles array<long>")
+    links = near_duplicates.links_between_groups(placed, classes, full)
+    assert [tuple(row) for row in links.collect()] == [(0, 60)]
+    # The files hold the members that the full sets are joined to.
+    assert 2 <= sum(spark.read.parquet(file).count() for file in links.inputFiles()) <= 8
+
+
 def test_one_of_each_group_stays(spark):
     base = prose(1, 90)
     data = [(3, base, "x"), (2, base, "y"), (2, base, "y"), (4, edited(base, 1, 1), "z"), (None, base, "n"), (5, prose(2, 90), "k"), (6, None, "e"), (7, "", "e")]
